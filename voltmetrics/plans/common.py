@@ -144,3 +144,95 @@ SELECT m, is_fc, CAST(year(m) AS INTEGER) AS annee, CAST(month(m) AS INTEGER) AS
        CASE WHEN is_fc THEN pm_last ELSE energie / nullif(nombre_heures, 0) / 1000.0 END AS PmoyM,
        ec / nullif(nc, 0) / 1000.0 AS PmoyA
 FROM ytd"""
+
+
+INCIDENT_EXTRACT_SQL = f"""
+SELECT i.nom_abrege_d AS dr, i.poste_nom_site AS poste_source, i.date_heure_debut, i.date_heure_fin,
+       i.nom_expl AS ouvrage, i.imputation, i.puissance_coupee,
+       {sql_whole_minutes('i.date_heure_debut', 'i.date_heure_fin')} AS duree_incident,
+       i.energie_non_dist / 1000.0 AS end_mwh, s.description AS signalisation, i.lieu_defaut_hta,
+       i.reen_mode, {sql_rstrip('i.resp_incident')} AS respo, o.description AS origine,
+       c.description AS cause
+FROM incidents i
+JOIN signal_codes s ON s.code_signal = i.signalisation
+JOIN cause_codes c ON c.code_cause = i.cause
+JOIN origin_codes o ON o.code_origine_bcc = i.code_origine_bcc
+WHERE i.date_heure_debut >= TIMESTAMP '2020-01-01 00:00:00'
+"""
+
+MANOEUVRE_EXTRACT_SQL = """
+SELECT date_heure_debut, date_heure_fin, nom_abrege_d, poste_nom_site, nom_expl, lieu_defaut_hta,
+       puissance_coupee, duree_manoeuvres_travaux_mn, energie_non_dist, nature, imputation, resp_end,
+       niveau_tension
+FROM manoeuvres WHERE date_heure_debut >= TIMESTAMP '2020-01-01 00:00:00'
+"""
+
+
+def _sql_costed(source: str, keep: str) -> str:
+    secs = sql_seconds("date_heure_debut", "date_heure_fin")
+    return f"""
+SELECT *, puissance_coupee * hr AS end_kwh,
+       CASE WHEN mn <= 3 THEN 0.0 ELSE puissance_coupee * hr END AS end_kwh_2
+FROM (SELECT *, coalesce({secs} / 60.0, 0.0) AS mn, coalesce({secs} / 3600.0, 0.0) AS hr
+      FROM (SELECT DISTINCT * FROM ({source}) s) d WHERE {keep}) c"""
+
+
+SQL_TIME_OF_DAY = ("make_timestamp(1900, 1, 1, hour(date_heure_debut), minute(date_heure_debut), "
+                   "CAST(second(date_heure_debut) AS DOUBLE))")
+
+INCIDENT_EVENTS_SQL = f"""
+SELECT date_heure_debut, CAST(duree_incident AS DOUBLE) AS duree, {sql_strip('imputation')} AS imputation,
+       poste_source AS poste, ouvrage, end_kwh AS end_mwh, end_kwh_2 AS end_mwh_2, respo,
+       puissance_coupee, cause AS cause_incident, signalisation,
+       CAST(date_heure_debut AS DATE) AS date, {SQL_TIME_OF_DAY} AS heure, 'incident' AS typologie
+FROM ({_sql_costed(INCIDENT_EXTRACT_SQL, 'imputation IS NOT NULL')}) x
+"""
+
+MANOEUVRE_EVENTS_SQL = f"""
+SELECT date_heure_debut, mn AS duree, {sql_strip('imputation')} AS imputation, end_kwh AS end_mwh,
+       end_kwh_2 AS end_mwh_2, puissance_coupee, nature AS nature_manoeuvre, nom_expl AS ouvrage,
+       poste_nom_site AS poste, CAST(date_heure_debut AS DATE) AS date, {SQL_TIME_OF_DAY} AS heure,
+       'Manoeuvre' AS typologie
+FROM ({_sql_costed(MANOEUVRE_EXTRACT_SQL, 'imputation IS NOT NULL AND resp_end IS NOT NULL')}) x
+"""
+
+SQL_ISO_WEEK = "lpad(CAST(week(date) AS VARCHAR), 2, '0')"
+
+OUTAGE_EVENTS_SQL = f"""
+WITH u AS (
+  SELECT date_heure_debut, duree, imputation, poste, ouvrage, end_mwh, end_mwh_2, respo,
+         puissance_coupee, cause_incident, signalisation, date, heure, typologie,
+         CAST(NULL AS VARCHAR) AS nature_manoeuvre FROM ({INCIDENT_EVENTS_SQL}) i
+  UNION ALL
+  SELECT date_heure_debut, duree, imputation, poste, ouvrage, end_mwh, end_mwh_2, NULL, puissance_coupee,
+         NULL, NULL, date, heure, typologie, {sql_strip('nature_manoeuvre')} FROM ({MANOEUVRE_EVENTS_SQL}) m),
+f AS (SELECT *, CAST(date_trunc('week', date) AS DATE) AS debut_semaine FROM u
+      WHERE date >= DATE '2020-01-01'),
+a AS (SELECT min(debut_semaine) AS anchor FROM f)
+SELECT date_heure_debut, duree, imputation, poste, ouvrage, end_mwh, end_mwh_2, respo, puissance_coupee,
+       cause_incident, signalisation, date, heure, typologie, nature_manoeuvre,
+       CAST(year(date) AS INTEGER) AS annee, debut_semaine, {sql_month('date')} AS debut_mois,
+       strftime(date, '%Y%m') AS annee_mois, strftime(date, '%Y-%m') AS mois,
+       strftime(date, '%b') AS mois_mmm, CAST(month(date) AS INTEGER) AS num_mois,
+       strftime(date, '%b-%y') AS mois_mmm_aa, {SQL_ISO_WEEK} AS numsem_iso,
+       CAST(year(date) AS INTEGER) AS annee_iso,
+       CAST(floor(datediff('day', anchor, debut_semaine) / 7) + 1 AS INTEGER) AS rg_semaine,
+       'Sem ' || {SQL_ISO_WEEK} AS semaine, CAST(date_trunc('year', date) AS DATE) AS yearstart,
+       CAST(isodow(date_trunc('year', date)) AS INTEGER) AS yearstartday,
+       CAST(year(date) AS VARCHAR) || ' - S ' || {SQL_ISO_WEEK} AS semaine_full
+FROM f, a
+"""
+
+STRUCTURES_CLEAN_SQL = f"""
+SELECT DISTINCT {sql_strip('IMPUTATION')} AS imputation, {sql_strip('GROUPEMENT')} AS groupement,
+       {sql_strip('SEGMENT')} AS segment, LIBELLE AS libelle
+FROM org_structures
+"""
+
+OBJECTIVES_SQL = """
+SELECT debut_mois, objectif_tmc,
+       CASE WHEN objectif_tmc IS NOT NULL THEN
+         sum(objectif_tmc) OVER (PARTITION BY year(debut_mois) ORDER BY ligne ROWS UNBOUNDED PRECEDING)
+       END AS cumul_obj_tmc
+FROM tmc_objectives
+"""

@@ -120,3 +120,83 @@ def outage_fact(spark: SparkSession, source_dir: str,
                                   indicators.objectives(src.tmc_objectives),
                                   power_series(src, as_of),
                                   indicators.structures_clean(src.org_structures))
+
+
+# DuckDB statements of the same results over the raw tables.
+
+DEDUP_EVENTS_SQL = "SELECT DISTINCT * FROM incidents"
+
+DECODE_CODES_SQL = """
+SELECT i.*, s.description AS signal_description, c.description AS cause_description,
+       o.description AS origin_description
+FROM incidents i
+JOIN signal_codes s ON s.code_signal = i.signalisation
+JOIN cause_codes c ON c.code_cause = i.cause
+JOIN origin_codes o ON o.code_origine_bcc = i.code_origine_bcc
+"""
+
+INCIDENT_EXTRACT_SQL = common.INCIDENT_EXTRACT_SQL
+
+MANOEUVRE_EXTRACT_SQL = common.MANOEUVRE_EXTRACT_SQL
+
+EVENT_DURATIONS_SQL = f"""
+SELECT date_heure_debut, date_heure_fin,
+       {common.sql_whole_minutes('date_heure_debut', 'date_heure_fin')} AS minutes_whole,
+       coalesce({common.sql_seconds('date_heure_debut', 'date_heure_fin')} / 60.0, 0.0) AS minutes,
+       coalesce({common.sql_seconds('date_heure_debut', 'date_heure_fin')} / 3600.0, 0.0) AS hours
+FROM incidents
+"""
+
+UNSERVED_ENERGY_SQL = f"""
+SELECT date_heure_debut, date_heure_fin, puissance_coupee, hours, puissance_coupee * hours AS end_kwh,
+       CASE WHEN hours * 60.0 <= 3 THEN 0.0 ELSE puissance_coupee * hours END AS end_kwh_2,
+       energie_non_dist AS source_kwh
+FROM (SELECT *, coalesce({common.sql_seconds('date_heure_debut', 'date_heure_fin')} / 3600.0, 0.0)
+                  AS hours FROM manoeuvres) m
+"""
+
+INCIDENT_EVENTS_SQL = common.INCIDENT_EVENTS_SQL
+
+MANOEUVRE_EVENTS_SQL = common.MANOEUVRE_EVENTS_SQL
+
+OUTAGE_EVENTS_SQL = common.OUTAGE_EVENTS_SQL
+
+OBJECTIVES_SQL = common.OBJECTIVES_SQL
+
+STRUCTURES_CLEAN_SQL = common.STRUCTURES_CLEAN_SQL
+
+EVENTS_WITH_SEGMENTS_SQL = f"""
+SELECT e.date_heure_debut, e.typologie, e.imputation, e.end_mwh_2, s.groupement, s.segment, s.libelle
+FROM ({common.OUTAGE_EVENTS_SQL}) e
+JOIN ({common.STRUCTURES_CLEAN_SQL}) s ON s.imputation = e.imputation
+WHERE s.segment IS NOT NULL
+"""
+
+EVENT_OUTAGE_MINUTES_SQL = f"""
+WITH p AS ({common.sql_power(common.RUN_DATE, 2)})
+SELECT e.date_heure_debut, e.ouvrage, e.imputation, e.end_mwh_2 / 1000.0 AS end_mwh, p.PmoyH AS pmoyh,
+       (e.end_mwh_2 / 1000.0) / nullif(p.PmoyH, 0) * 60.0 AS tmc_minutes
+FROM ({common.INCIDENT_EVENTS_SQL}) e
+LEFT JOIN p ON p.annee = year(e.date) AND p.mois = month(e.date)
+"""
+
+OUTAGE_FACT_SQL = f"""
+WITH p AS ({common.sql_power(common.RUN_DATE, 2)}),
+o AS ({common.OBJECTIVES_SQL}),
+s AS ({common.STRUCTURES_CLEAN_SQL}),
+j AS (SELECT e.*, o.cumul_obj_tmc, round_even(o.cumul_obj_tmc, 0) AS obj_tmc, p.energie,
+             p.energie_Cumul, p.PmoyJ, p.PmoyH, p.PmoyM, p.PmoyA
+      FROM ({common.OUTAGE_EVENTS_SQL}) e
+      JOIN o ON o.debut_mois = e.debut_mois
+      LEFT JOIN p ON p.annee = e.annee AND p.mois = e.num_mois)
+SELECT j.date_heure_debut, duree, j.imputation, poste, ouvrage, end_mwh / 1000.0, end_mwh_2 / 1000.0,
+       respo, puissance_coupee, cause_incident, signalisation, date, heure, typologie,
+       nature_manoeuvre, annee, debut_semaine, debut_mois, annee_mois, mois, mois_mmm, num_mois,
+       mois_mmm_aa, numsem_iso, annee_iso, rg_semaine, semaine, yearstart, yearstartday, semaine_full,
+       cumul_obj_tmc, obj_tmc, energie, energie_Cumul, PmoyJ, PmoyH, PmoyM, PmoyA,
+       energie / 1000000.0, energie_Cumul / 1000000.0,
+       (end_mwh_2 / 1000.0) / nullif(PmoyH, 0), (end_mwh_2 / 1000.0) / nullif(PmoyJ, 0),
+       (end_mwh_2 / 1000.0) / nullif(PmoyH, 0) / 24.0, (end_mwh_2 / 1000.0) / nullif(PmoyH, 0) * 60.0,
+       (end_mwh_2 / 1000.0) / nullif(PmoyJ, 0) * 60.0, s.groupement, s.segment, s.libelle
+FROM j JOIN s ON s.imputation = j.imputation WHERE s.segment IS NOT NULL
+"""
