@@ -8,10 +8,11 @@ batch.
 
 * Aggregations keep one state row per calendar month or day.  That state is
   bounded by the calendar, not by the data, so no watermark is needed and no
-  late reading is ever dropped; each batch upserts the groups it changed into
-  a result table partitioned by the group key (dynamic partition overwrite),
-  which makes a replayed batch rewrite the same partitions with the same
-  values.
+  late reading is ever dropped.  Each batch appends the groups it changed, with
+  their new running totals and the batch id, to a changelog table; the current
+  result is the latest row per group.  Nothing is ever overwritten, and a
+  replayed batch appends the same values under the same batch id, which the
+  read resolves to the same result.
 * Deduplication keeps every distinct row seen in its state store (use the
   RocksDB provider at scale) and appends first sightings to a file sink, whose
   commit log gives exactly-once output.
@@ -50,13 +51,19 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/streams/{job}/{key}"
 
 
-def _upsert_by(key: str, out: str):
+def _append_changes(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.repartition(key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(key).parquet(out))
+        batch.withColumn("_batch", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(out)
     return write
 
 
+def latest_per_key(changes: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Current value of every group: its row from the latest batch."""
+    latest = F.max_by(F.struct(*values), F.col("_batch"))
+    return (changes.groupBy(key).agg(latest.alias("_v"))
+            .select(key, *[F.col(f"_v.{v}").alias(v) for v in values]))
+
+
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:
     """Process everything available now, in as many batches as the source allows, then stop."""
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -99,20 +106,20 @@ def run_monthly_energy(spark: SparkSession, folder: str, out_dir: str,
                        files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
     updates = monthly_energy_updates(read_feed(spark, folder, "feeder_readings", files_per_batch, glob))
     out = f"{out_dir}/table"
-    run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(_upsert_by("month", out)),
+    run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(_append_changes(out)),
                         f"{out_dir}/checkpoint")
-    return spark.read.schema("energie double, readings bigint, month date").parquet(out) \
-        .select("month", "energie", "readings")
+    changes = spark.read.schema("energie double, readings bigint, month date, _batch bigint").parquet(out)
+    return latest_per_key(changes, "month", ["energie", "readings"])
 
 
 def run_incident_end_daily(spark: SparkSession, folder: str, out_dir: str,
                            files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
     updates = incident_end_daily_updates(read_feed(spark, folder, "incidents", files_per_batch, glob))
     out = f"{out_dir}/table"
-    run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(_upsert_by("day", out)),
+    run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(_append_changes(out)),
                         f"{out_dir}/checkpoint")
-    return spark.read.schema("incidents bigint, end_kwh_2 double, day date").parquet(out) \
-        .select("day", "incidents", "end_kwh_2")
+    changes = spark.read.schema("incidents bigint, end_kwh_2 double, day date, _batch bigint").parquet(out)
+    return latest_per_key(changes, "day", ["incidents", "end_kwh_2"])
 
 
 def run_event_dedup(spark: SparkSession, folder: str, out_dir: str,
