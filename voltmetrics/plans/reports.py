@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltmetrics.functions.calendar import since_year
+from voltmetrics.functions.calendar import add_months, since_year
 from voltmetrics.functions.text import strip_text
-from voltmetrics.operators import approx, indicators, islands, reports
+from voltmetrics.operators import approx, forecast_model, indicators, islands, reports
 from voltmetrics.plans import common
 from voltmetrics.sources.extracts import FIRST_EVENT_YEAR
 
@@ -328,3 +328,15 @@ SELECT feeder, min(s) AS island_start, max(e) AS island_end, count(*) AS events,
        count(*) FILTER (WHERE src = 'Manoeuvre') AS manoeuvres
 FROM g GROUP BY feeder, island
 """
+
+
+def energy_forecast_model(spark: SparkSession, source_dir: str, test_from=None) -> DataFrame:
+    """Learned monthly energy forecast against carry-forward; the last six complete months are held out.
+
+    Only complete months (before the open month of the run date) are used.
+    """
+    src = common.sources(spark, source_dir)
+    cur = common.RUN_DATE.replace(day=1)
+    per = reports.feeder_monthly_energy(common.energy_rows(src)).where(
+        F.col("month") < F.lit(cur).cast("date"))
+    return forecast_model.energy_forecast(per, test_from or add_months(cur, -6))
