@@ -340,3 +340,10 @@ def energy_forecast_model(spark: SparkSession, source_dir: str, test_from=None)
     per = reports.feeder_monthly_energy(common.energy_rows(src)).where(
         F.col("month") < F.lit(cur).cast("date"))
     return forecast_model.energy_forecast(per, test_from or add_months(cur, -6))
+
+
+def incident_cause_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted cause of every incident with a known cause, with its train or held-out split."""
+    from voltmetrics.operators import cause_classifier
+    src = common.sources(spark, source_dir)
+    return cause_classifier.cause_predictions(src.incidents, src.cause_codes)
