@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -18,20 +19,23 @@ RECOMMENDED_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and staged tables.
+    """The cluster-wide folder for checkpoints and staged tables, the same in every session.
 
-    Read from the session (``SparkContext.getCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting).  Only a local session without one gets a
-    fresh temporary folder; a cluster session must name a shared folder.
+    This is the folder named by ``spark.checkpoint.dir``.  If only
+    ``SparkContext.setCheckpointDir`` was called, it is the folder given there:
+    Spark reports a random folder below it that changes with every session, so
+    state kept there would be lost on a restart.  Only a local session with
+    neither gets a fresh temporary folder; a cluster session must name one.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if not configured and current:
+        configured = os.path.dirname(current.rstrip("/"))
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="voltmetrics-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not current:
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
