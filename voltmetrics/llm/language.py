@@ -15,6 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltmetrics.llm.small_tables import if_small
+
 # Labelled documents looked at for each language, and the bytes of text its dictionary holds:
 # these bound what is fitted, and so what is broadcast, by the number of languages.
 SAMPLE_DOCS = 400
@@ -38,7 +40,7 @@ def fit_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     order = F.xxhash64(F.col("doc_id").cast("string"))
     share = known.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(4.0 * SAMPLE_DOCS) / F.count(F.lit(1))).alias("share"))
     # The share thins a language out before its rows are ranked, and still leaves far more than the sample.
-    likely = known.join(share, "lang").where((F.pmod(order, F.lit(1 << 30)) / float(1 << 30)) < F.col("share"))
+    likely = known.join(if_small(share), "lang").where((F.pmod(order, F.lit(1 << 30)) / float(1 << 30)) < F.col("share"))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod(order, F.lit(1 << 30)), "doc_id"))
     piece = F.substr("text", F.lit(1), F.lit(2 * DICTIONARY_BYTES // SAMPLE_DOCS))
     rows = likely.select("lang", piece.alias("piece"), nth.alias("nth")).where(F.col("nth") <= SAMPLE_DOCS)

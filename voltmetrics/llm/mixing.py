@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltmetrics.llm.small_tables import if_small
 from voltmetrics.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,14 +72,14 @@ def find_cuts(docs: DataFrame) -> DataFrame:
         "rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")).checkpoint()
 
     rank = (F.col("key") / F.lit(2.0 ** 64) + 0.5) * F.ceil(F.col("n") / RANGE_ROWS)
-    budget = sources.select(F.col("source").alias("name"), "rest", "n")
+    budget = if_small(sources.select(F.col("source").alias("name"), "rest", "n"))
     ranged = sized.join(budget, F.col("source").eqNullSafe(F.col("name"))).select(
         "source", "rest", F.floor(rank).alias("range"), "key", "size")
     totals = ranged.groupBy("source", "rest", "range").agg(F.sum("size").alias("size"))
     upto = F.sum("size").over(Window.partitionBy("source").orderBy("range"))
     held = totals.withColumn("left", F.col("rest") - upto + F.col("size")) \
         .where("left >= 0 AND left < size").select(F.col("source").alias("name"), F.col("range").alias("at"), "left")
-    inside = ranged.join(held, F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("at"))) \
+    inside = ranged.join(if_small(held), F.col("source").eqNullSafe(F.col("name")) & (F.col("range") == F.col("at"))) \
         .groupBy("source", "left", "key").agg(F.sum("size").alias("size"))
     upto = F.sum("size").over(Window.partitionBy("source").orderBy("key"))
     cuts = inside.withColumn("words", F.col("left") - upto + F.col("size")).where("words >= 0 AND words < size") \
@@ -95,8 +96,7 @@ def mix(docs: DataFrame) -> DataFrame:
     rounded; one document per source is taken in part.  Rows that repeat a
     ``doc_id`` are taken or cut alike.  Documents without words are never taken.
     """
-    cuts = find_cuts(docs).select(F.col("source").alias("name"), "source_size", "target", "epochs", "cut_key",
-                                  "cut_words", "cut_size")
+    cuts = if_small(find_cuts(docs).withColumnRenamed("source", "name"))
     rows = docs.select(F.struct("*").alias("row"), "source", _key().alias("key"), _size().alias("size"))
     last = F.when(F.col("key") < F.col("cut_key"), F.col("size")) \
         .when(F.col("key") == F.col("cut_key"), F.floor(F.col("size") * F.col("cut_words") / F.col("cut_size"))) \
