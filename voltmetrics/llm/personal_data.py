@@ -148,7 +148,8 @@ def personal_data_report(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans`` and
     ``n_extra``, the number of spans that only their context gave away.
     """
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
               for k, name in enumerate(KINDS)]
     return find_personal_data(docs).select(
         "doc_id", *counts, F.sha2(as_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
