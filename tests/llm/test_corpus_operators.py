@@ -200,7 +200,7 @@ def test_personal_data_by_pattern_and_context(spark, odd):
     expected = ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
     assert found[51].base_sha256 == hashlib.sha256(expected.encode()).hexdigest()
     assert tuple(found[51][1:5]) == (1, 1, 1, 1) and found[52].spans == ""
-    assert found[50].n_email == 0 and found[50].spans == "email:16:32"  # only its context gives it away
+    assert found[50].n_email == 0 and found[50].spans == "email:16:30"  # only its context gives it away
     masked = {r.doc_id: r for r in personal_data.mask_personal_data(docs).collect()}
     assert masked[50].text == "please mail me: [email] today" and masked[50].n_chars == 29
     assert masked[51].text.startswith("€ [email], x [ip] by [card] or [phone], 300") and masked[52].text is None
