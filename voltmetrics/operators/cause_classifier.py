@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,8 @@ from voltmetrics.functions import durations as du
 from voltmetrics.functions.text import strip_text
 
 HELD_OUT_SHARE = 0.2
+# Substations are hashed into this many features, so that their number has no limit.
+SITE_FEATURES = 64
 
 
 def cause_predictions(incidents: DataFrame, cause_codes: DataFrame, seed: int = 7) -> DataFrame:
@@ -37,11 +39,11 @@ def cause_predictions(incidents: DataFrame, cause_codes: DataFrame, seed: int =
         du.elapsed_minutes("date_heure_debut", "date_heure_fin").alias("minutes"),
         F.when(bucket < F.lit(int(HELD_OUT_SHARE * 1000)), "test").otherwise("train").alias("split"))
     label = StringIndexer(inputCol="cause", outputCol="label", handleInvalid="keep")
-    site = StringIndexer(inputCol="site", outputCol="site_index", handleInvalid="keep")
-    features = VectorAssembler(inputCols=["site_index", "hour", "month", "weekday", "load", "minutes"],
+    site = FeatureHasher(inputCols=["site"], outputCol="site_hash", numFeatures=SITE_FEATURES)
+    features = VectorAssembler(inputCols=["site_hash", "hour", "month", "weekday", "load", "minutes"],
                                outputCol="features")
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=40,
-                                    maxDepth=8, maxBins=64, seed=seed)
+                                    maxDepth=8, seed=seed)
     train = rows.where(F.col("split") == "train")
     fitted = Pipeline(stages=[label, site, features, forest]).fit(train)
     labels = fitted.stages[0].labelsArray[0]

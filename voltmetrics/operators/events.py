@@ -111,13 +111,14 @@ def first_event_dates(incident_extract: DataFrame, manoeuvre_extract: DataFrame)
 
 def outage_events(incidents: DataFrame, manoeuvres: DataFrame,
                   first_year: int = FIRST_EVENT_YEAR,
-                  anchor_dates: DataFrame | None = None) -> DataFrame:
+                  anchor_dates: DataFrame | None = None, ranked: bool = True) -> DataFrame:
     """Both kinds in one table from ``first_year`` on, with fifteen calendar columns.
 
     Columns missing on one side are null.  ``rg_semaine`` counts weeks from the
     earliest week start of the whole table (a broadcast one-row minimum);
     ``anchor_dates`` (see :func:`first_event_dates`) supplies the dates it is
     taken from when a cheaper plan than the events themselves is at hand.
+    Without ``ranked`` that column is left out, which saves a pass over the events.
     """
     both = (incidents.unionByName(manoeuvres, allowMissingColumns=True)
             .withColumn("nature_manoeuvre", strip_text("nature_manoeuvre"))
@@ -140,6 +141,8 @@ def outage_events(incidents: DataFrame, manoeuvres: DataFrame,
         cal.year_start(d).alias("yearstart"),
         cal.weekday_monday_one(cal.year_start(d)).alias("yearstartday"),
         cal.iso_week_label(F.year(d), cal.iso_week_number(d)).alias("semaine_full"))
+    if not ranked:
+        return dated
     start = cal.date_literal(dt.date(first_year, 1, 1))
     anchor = (dated.agg(F.min("debut_semaine").alias("_anchor")) if anchor_dates is None
               else anchor_dates.where(F.col("date") >= start)

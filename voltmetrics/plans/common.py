@@ -46,10 +46,10 @@ def manoeuvre_extract(src: Sources) -> DataFrame:
     return extracts.manoeuvre_extract(src.manoeuvres)
 
 
-def outage_events(src: Sources) -> DataFrame:
+def outage_events(src: Sources, ranked: bool = True) -> DataFrame:
     inc, man = incident_extract(src), manoeuvre_extract(src)
     return events.outage_events(events.incident_events(inc), events.manoeuvre_events(man),
-                                anchor_dates=events.first_event_dates(inc, man))
+                                anchor_dates=events.first_event_dates(inc, man), ranked=ranked)
 
 
 def energy_anchor_rows(src: Sources) -> DataFrame:

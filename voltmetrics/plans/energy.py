@@ -7,15 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltmetrics.functions.calendar import month_abbrev_year
 from voltmetrics.operators import energy
-from voltmetrics.plans import common
+from voltmetrics.plans import common, publish
 
 MONTHLY_COLUMNS = ["annee", "mois", "energie", "nombre_heures"]
 
 
 def live_readings_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Live readings from 2025 on, aligned to month starts (the ``db_tcel_hta`` table)."""
-    return common.live_extract(common.sources(spark, source_dir))
+    """Live readings from 2025 on, aligned to month starts published as ``db_tcel_hta``."""
+    return publish.replace_table(common.live_extract(common.sources(spark, source_dir)), publish.READINGS_TABLE)
 
 
 def history_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def latest_months(spark: SparkSession, source_dir: str,
 
 def month_total_per_reading(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every energy row with its month's total energy and the implied average power (kW)."""
-    return energy.month_total_per_reading(energy_readings(spark, source_dir))
+    rows = common.energy_rows(common.sources(spark, source_dir))
+    return energy.month_total_per_reading(rows.withColumn("mois_mmm_aa", month_abbrev_year("date_mois")))
 
 
 # DuckDB statements of the same results over the raw tables.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltmetrics.functions import durations as du
 from voltmetrics.operators import energy, events, indicators
-from voltmetrics.plans import common
+from voltmetrics.plans import common, publish
 from voltmetrics.sources import extracts
 
 
@@ -26,13 +26,14 @@ def decode_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incident_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Decoded incidents from 2020 on (the ``db_inci_htb`` table)."""
-    return common.incident_extract(common.sources(spark, source_dir))
+    """Decoded incidents from 2020 on published as ``db_inci_htb``."""
+    return publish.replace_table(common.incident_extract(common.sources(spark, source_dir)), publish.INCIDENT_TABLE)
 
 
 def manoeuvre_extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Manoeuvres from 2020 on (the ``db_man_htb_hta_2`` table)."""
-    return common.manoeuvre_extract(common.sources(spark, source_dir))
+    """Manoeuvres from 2020 on published as ``db_man_htb_hta_2``."""
+    return publish.replace_table(common.manoeuvre_extract(common.sources(spark, source_dir)),
+                                 publish.MANOEUVRE_TABLE)
 
 
 def event_durations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def structures_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 def events_with_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events with the group and segment of their charge unit."""
     src = common.sources(spark, source_dir)
-    ev = common.outage_events(src)
+    ev = common.outage_events(src, ranked=False)
     st = indicators.structures_clean(src.org_structures)
     return indicators.join_structures(ev, st).select(
         "date_heure_debut", "typologie", "imputation", "end_mwh_2", "groupement", "segment",

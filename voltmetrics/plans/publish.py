@@ -27,12 +27,17 @@ def _name(database: str | None, table: str) -> str:
     return f"{database}.{table}" if database else table
 
 
+def replace_table(df: DataFrame, table: str, database: str | None = None) -> DataFrame:
+    """Replace the published ``table`` with ``df`` in full and read it back."""
+    name = _name(database, table)
+    publish_table(df, name)
+    return df.sparkSession.table(name)
+
+
 def lakehouse_table_publish(spark: SparkSession, source_dir: str,
                             database: str | None = None) -> DataFrame:
     """Publish the incident extract as ``db_inci_htb`` (create or replace) and read it back."""
-    name = _name(database, INCIDENT_TABLE)
-    publish_table(common.incident_extract(common.sources(spark, source_dir)), name)
-    return spark.table(name)
+    return replace_table(common.incident_extract(common.sources(spark, source_dir)), INCIDENT_TABLE, database)
 
 
 def published_table_preview(spark: SparkSession, source_dir: str,
@@ -49,9 +54,7 @@ def event_rejects(spark: SparkSession, source_dir: str, database: str | None = N
     src = common.sources(spark, source_dir)
     rejects = reports.event_rejects(src.incidents, src.manoeuvres, src.signal_codes,
                                     src.cause_codes, src.origin_codes)
-    name = _name(database, REJECTS_TABLE)
-    publish_table(rejects, name)
-    return spark.table(name)
+    return replace_table(rejects, REJECTS_TABLE, database)
 
 
 def publish_all(spark: SparkSession, source_dir: str, as_of: dt.date = common.RUN_DATE,

@@ -24,14 +24,14 @@ def energy_by_directorate_month(spark: SparkSession, source_dir: str) -> DataFra
 
 def feeder_reliability_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cuts, minutes and unserved energy per feeder and year."""
-    return reports.feeder_reliability_year(common.outage_events(common.sources(spark, source_dir)))
+    return reports.feeder_reliability_year(common.outage_events(common.sources(spark, source_dir), ranked=False))
 
 
 def top_feeders_by_unserved_energy(spark: SparkSession, source_dir: str,
                                    year: int = 2025) -> DataFrame:
     """The twenty feeders with most unserved energy in ``year``."""
     return reports.top_feeders_by_unserved_energy(
-        common.outage_events(common.sources(spark, source_dir)), year, 20)
+        common.outage_events(common.sources(spark, source_dir), ranked=False), year, 20)
 
 
 def unserved_energy_source_vs_computed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def unknown_code_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_imputation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events whose charge unit has no segment."""
     src = common.sources(spark, source_dir)
-    return reports.unmatched_imputation_report(common.outage_events(src),
+    return reports.unmatched_imputation_report(common.outage_events(src, ranked=False),
                                                indicators.structures_clean(src.org_structures))
 
 
@@ -105,7 +105,7 @@ def approx_distinct_feeders_month(spark: SparkSession, source_dir: str) -> DataF
 
 def approx_outage_duration_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate duration quantiles per event kind and year."""
-    return approx.approx_duration_quantiles(common.outage_events(common.sources(spark, source_dir)))
+    return approx.approx_duration_quantiles(common.outage_events(common.sources(spark, source_dir), ranked=False))
 
 
 def approx_top_imputations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,27 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 from voltmetrics.streaming import jobs
 
 
+def _feed(source_dir: str, name: str) -> str:
+    """A pattern for the table's path: a stream takes a single file only from a pattern, a folder from either."""
+    return f"{source_dir.rstrip('/')}/{name}.{{parquet}}"
+
+
 def stream_monthly_energy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly live energy and reading counts, maintained from the reading feed."""
-    return jobs.run_monthly_energy(spark, source_dir, jobs.job_dir(spark, "monthly_energy", source_dir),
-                                   glob="feeder_readings*.parquet")
+    return jobs.run_monthly_energy(
+        spark, _feed(source_dir, "feeder_readings"), jobs.job_dir(spark, "monthly_energy", source_dir))
 
 
 def stream_incident_end_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily incident counts and unserved energy, maintained from the incident feed."""
-    return jobs.run_incident_end_daily(spark, source_dir,
-                                       jobs.job_dir(spark, "incident_end_daily", source_dir),
-                                       glob="incidents*.parquet")
+    return jobs.run_incident_end_daily(
+        spark, _feed(source_dir, "incidents"), jobs.job_dir(spark, "incident_end_daily", source_dir))
 
 
 def stream_event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incidents passed on once each, across batches and restarts."""
-    return jobs.run_event_dedup(spark, source_dir, jobs.job_dir(spark, "event_dedup", source_dir),
-                                glob="incidents*.parquet")
+    return jobs.run_event_dedup(
+        spark, _feed(source_dir, "incidents"), jobs.job_dir(spark, "event_dedup", source_dir))
 
 
 def stream_late_reading_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings flagged as they arrive after their month counted as closed."""
-    return jobs.run_late_reading_alerts(spark, source_dir,
-                                        jobs.job_dir(spark, "late_reading_alerts", source_dir),
-                                        glob="feeder_readings*.parquet")
+    return jobs.run_late_reading_alerts(
+        spark, _feed(source_dir, "feeder_readings"), jobs.job_dir(spark, "late_reading_alerts", source_dir))

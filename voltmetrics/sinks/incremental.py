@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltmetrics.session import shared_dir
 from voltmetrics.sinks.publish import run_id
 from voltmetrics.sources.extracts import live_readings_extract
 
@@ -64,7 +65,9 @@ def refresh_readings(spark: SparkSession, readings: DataFrame, root: str,
 
 
 def _fingerprints(extract: DataFrame) -> DataFrame:
-    row_hash = F.xxhash64(*[F.col(c) for c in extract.columns]).cast("decimal(20,0)")
+    # A hash passes over nulls, so each column also says whether it is null.
+    parts = [part for c in extract.columns for part in (F.col(c).isNull(), F.col(c))]
+    row_hash = F.xxhash64(*parts).cast("decimal(20,0)")
     return (extract.groupBy(F.trunc(F.to_date("date_heure_debut"), "month").alias("start_month"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum(row_hash).cast("decimal(38,0)").alias("fingerprint")))
@@ -92,19 +95,22 @@ def refresh_incidents(spark: SparkSession, extract: DataFrame, root: str) -> Dat
         F.col("rows").alias("_old_rows"))
     new = _fingerprints(extract)
     compared = new.join(old, new["start_month"].eqNullSafe(old["start_month"]), "left") \
-        .select(new["*"], "_old_gen", "_old_fp", "_old_rows")
-    changed = compared.where(F.col("_old_gen").isNull() | (F.col("_old_fp") != F.col("fingerprint"))
-                             | (F.col("_old_rows") != F.col("rows"))).select("start_month")
+        .select(new["*"], "_old_gen", (F.col("_old_gen").isNull() | (F.col("_old_fp") != F.col("fingerprint"))
+                                       | (F.col("_old_rows") != F.col("rows"))).alias("_changed"))
+    # Compared once: what is written and what is recorded agree even if the source moves on.
+    shared_dir(spark)
+    compared = compared.checkpoint()
+    changed = compared.where("_changed").select("start_month")
     months = extract.withColumn("start_month", F.trunc(F.to_date("date_heure_debut"), "month"))
     (months.join(F.broadcast(changed), months["start_month"].eqNullSafe(changed["start_month"]),
                  "left_semi")
-     .withColumn("gen", F.lit(run))
+     .withColumn("gen", F.lit(run)).hint("rebalance", "start_month")
      .write.mode("append").partitionBy("start_month", "gen").parquet(f"{root}/months"))
     manifest = compared.select(
         "start_month",
-        F.when(F.col("_old_gen").isNull() | (F.col("_old_fp") != F.col("fingerprint"))
-               | (F.col("_old_rows") != F.col("rows")), F.lit(run))
-         .otherwise(F.col("_old_gen")).alias("gen"),
+        F.when(F.col("_changed"), F.lit(run)).otherwise(F.col("_old_gen")).alias("gen"),
         "rows", "fingerprint", F.lit(run).alias("run"))
-    manifest.coalesce(1).write.parquet(f"{root}/_manifest/run={run}")
+    # One row that names no month, so that a run over an emptied source counts too.
+    seen = spark.createDataFrame([(None, None, 0, None, run)], MANIFEST_SCHEMA)
+    manifest.unionByName(seen).coalesce(1).write.parquet(f"{root}/_manifest/run={run}")
     return incident_table(spark, root, extract.schema)

@@ -4,7 +4,8 @@ On a catalog with transactional tables (Iceberg, Delta) ``createOrReplace`` is
 one atomic commit.  The built-in session catalog cannot replace a table that
 way, so there the result is first written in full to a new snapshot folder
 under the shared folder, and only then is the table pointed at it with one
-metadata operation.  A run that stops midway leaves at most an unreferenced
+metadata operation; if the columns changed, the old table is renamed and a new
+one takes its name.  A run that stops midway leaves at most an unreferenced
 snapshot folder; readers keep seeing the previous table, and a rerun needs no
 cleanup.  Earlier snapshots are kept, as a lakehouse keeps old snapshots until
 they are expired by a separate maintenance job.
@@ -56,10 +57,16 @@ def publish_table(df: DataFrame, name: str, root: str | None = None,
     base = (root or f"{shared_dir(spark)}/published").rstrip("/")
     snapshot = f"{base}/{name.replace('.', '/')}/snapshot={run_id()}"
     df.write.mode("errorifexists").parquet(snapshot)
-    if spark.catalog.tableExists(name):
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=snapshot, source="parquet")
+    elif spark.table(name).dtypes == df.dtypes:
         spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{snapshot}'")
         spark.catalog.refreshTable(name)
     else:
+        # This catalog cannot change columns in place.  The old table steps aside
+        # and is kept, so that no data goes with it.
+        aside = f"{name}_until_{run_id()}".replace("-", "_")
+        spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(aside)}")
         spark.catalog.createTable(name, path=snapshot, source="parquet")
     return snapshot
 

@@ -13,15 +13,17 @@ batch.
   result is the latest row per group.  Nothing is ever overwritten, and a
   replayed batch appends the same values under the same batch id, which the
   read resolves to the same result.
-* Deduplication keeps every distinct row seen in its state store (use the
-  RocksDB provider at scale) and appends first sightings to a file sink, whose
-  commit log gives exactly-once output.
+* Deduplication keeps every distinct row seen in a state store on disk, and
+  appends first sightings to a file sink, whose commit log gives exactly-once
+  output.
 * Late-reading alerts are a stateless filter appended to a file sink.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +35,30 @@ from voltmetrics.operators.reports import entry_deadline
 from voltmetrics.session import shared_dir
 from voltmetrics.sources.extracts import nan_to_null
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None,
+
+def read_feed(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None,
               glob: str | None = None) -> DataFrame:
-    """Stream the Parquet files of feed ``name`` arriving in ``folder``."""
+    """Stream the Parquet files of feed ``name``: one file, or all in a folder, whatever their names."""
     reader = spark.readStream.schema(schemas.SOURCES[name]).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(folder)
+    return reader.load(path)
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB instead of executor memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -103,8 +119,8 @@ def late_readings(readings: DataFrame, grace_day: int = 5) -> DataFrame:
 
 
 def run_monthly_energy(spark: SparkSession, folder: str, out_dir: str,
-                       files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
-    updates = monthly_energy_updates(read_feed(spark, folder, "feeder_readings", files_per_batch, glob))
+                       files_per_batch: int | None = None) -> DataFrame:
+    updates = monthly_energy_updates(read_feed(spark, folder, "feeder_readings", files_per_batch))
     out = f"{out_dir}/table"
     run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(_append_changes(out)),
                         f"{out_dir}/checkpoint")
@@ -113,8 +129,8 @@ def run_monthly_energy(spark: SparkSession, folder: str, out_dir: str,
 
 
 def run_incident_end_daily(spark: SparkSession, folder: str, out_dir: str,
-                           files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
-    updates = incident_end_daily_updates(read_feed(spark, folder, "incidents", files_per_batch, glob))
+                           files_per_batch: int | None = None) -> DataFrame:
+    updates = incident_end_daily_updates(read_feed(spark, folder, "incidents", files_per_batch))
     out = f"{out_dir}/table"
     run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(_append_changes(out)),
                         f"{out_dir}/checkpoint")
@@ -123,17 +139,18 @@ def run_incident_end_daily(spark: SparkSession, folder: str, out_dir: str,
 
 
 def run_event_dedup(spark: SparkSession, folder: str, out_dir: str,
-                    files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
-    feed = read_feed(spark, folder, "incidents", files_per_batch, glob)
+                    files_per_batch: int | None = None) -> DataFrame:
+    feed = read_feed(spark, folder, "incidents", files_per_batch)
     out = f"{out_dir}/table"
-    run_until_caught_up(feed.dropDuplicates().writeStream.outputMode("append").format("parquet")
-                        .option("path", out), f"{out_dir}/checkpoint")
+    with state_on_disk(spark):
+        run_until_caught_up(feed.dropDuplicates().writeStream.outputMode("append").format("parquet")
+                            .option("path", out), f"{out_dir}/checkpoint")
     return spark.read.schema(schemas.INCIDENTS).parquet(out)
 
 
 def run_late_reading_alerts(spark: SparkSession, folder: str, out_dir: str,
-                            files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
-    alerts = late_readings(read_feed(spark, folder, "feeder_readings", files_per_batch, glob))
+                            files_per_batch: int | None = None) -> DataFrame:
+    alerts = late_readings(read_feed(spark, folder, "feeder_readings", files_per_batch))
     out = f"{out_dir}/table"
     run_until_caught_up(alerts.writeStream.outputMode("append").format("parquet").option("path", out),
                         f"{out_dir}/checkpoint")
