@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 VOCABULARY = 128
 # Weight of the shorter context in each estimate, in characters seen.
 SMOOTHING = 20.0
+# Most good documents that the target model is fitted on.  Their ids are then few enough to send to
+# all executors, so that no text is shuffled; a trigram model gains nothing from more.
+TARGET_DOCS = 20_000
 # Characters of a text that are looked up at once, which bounds memory on very long texts.
 _CHUNK = 1 << 20
 
@@ -118,7 +121,9 @@ def score(docs: DataFrame, entry: np.ndarray, difference: np.ndarray) -> DataFra
 def quality_likeness(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document scored for likeness to those that ``labels(doc_id, quality)`` calls good (1).
 
+    The target model takes the ``TARGET_DOCS`` good documents with the smallest
+    hash of their id, the corpus model all documents.
     Repeated rows stay repeated; columns besides ``doc_id`` and ``text`` are ignored.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct()
-    return score(docs, *fit(docs, docs.join(good, "doc_id", "left_semi")))
+    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+    return score(docs, *fit(docs, docs.join(F.broadcast(good.limit(TARGET_DOCS)), "doc_id", "left_semi")))
