@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voltmetrics.session import shared_dir
+
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
 MIN_WORDS = 10
@@ -127,6 +129,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     documents no rule has a cutoff, and only the fixed rules reject.  Repeated
     rows stay repeated; a null text fails as too short.
     """
+    shared_dir(docs.sparkSession)
+    # Texts are read once and never shuffled: the labels meet the counts.
+    counts = text_counts(docs).checkpoint()
     good = labels.where("quality = 1").select("doc_id").distinct()
-    cutoffs = choose_cutoffs(text_counts(docs.join(good, "doc_id", "left_semi")))
-    return judge(text_counts(docs), cutoffs)
+    return judge(counts, choose_cutoffs(counts.join(good, "doc_id", "left_semi")))
