@@ -18,3 +18,11 @@ def test_held_out_rows_are_scored_and_not_worse_than_majority(spark):
     majority = collections.Counter(r.cause for r in train).most_common(1)[0][0]
     baseline = sum(r.cause == majority for r in test) / len(test)
     assert accuracy >= 0.8 * baseline
+
+
+def test_causes_found_on_site_are_learnt(spark):
+    rows = reports.fault_cause_classifier(spark, sf_dir("sf0.01")).collect()
+    test = [r for r in rows if r.split == "test"]
+    majority = collections.Counter(r.cause for r in rows if r.split == "train").most_common(1)[0][0]
+    baseline = sum(r.cause == majority for r in test) / len(test)
+    assert sum(r.cause == r.predicted_cause for r in test) / len(test) > max(0.35, 3 * baseline)

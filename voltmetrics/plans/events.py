@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltmetrics.functions import durations as du
 from voltmetrics.operators import energy, events, indicators
 from voltmetrics.plans import common, publish
-from voltmetrics.sources import extracts
+from voltmetrics.sources import extracts, workbooks
 
 
 def dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,6 +85,11 @@ def structures_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     return indicators.structures_clean(common.sources(spark, source_dir).org_structures)
 
 
+def workbook_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of all energy, objective and structure workbooks, with file name and sheet row."""
+    return workbooks.workbook_table(common.sources(spark, source_dir).workbooks)
+
+
 def events_with_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events with the group and segment of their charge unit."""
     src = common.sources(spark, source_dir)

@@ -347,3 +347,10 @@ def incident_cause_classifier(spark: SparkSession, source_dir: str) -> DataFrame
     from voltmetrics.operators import cause_classifier
     src = common.sources(spark, source_dir)
     return cause_classifier.cause_predictions(src.incidents, src.cause_codes)
+
+
+def fault_cause_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted cause of every fault whose cause was found on site, with its train or held-out split."""
+    from voltmetrics.operators import cause_classifier
+    src = common.sources(spark, source_dir)
+    return cause_classifier.cause_predictions(src.fault_records, src.cause_codes)

@@ -1,4 +1,4 @@
-"""Declared schemas of the nine sources and the published names of the fact table.
+"""Declared schemas of the sources and the published names of the fact table.
 
 Sources are read with these schemas instead of inferring them, so a drifted
 upstream type fails at the boundary rather than deep inside a join.
@@ -42,6 +42,13 @@ TMC_OBJECTIVES = _schema(("ligne", I), ("debut_mois", DT), ("objectif_tmc", D))
 
 ORG_STRUCTURES = _schema(("IMPUTATION", S), ("GROUPEMENT", S), ("SEGMENT", S), ("LIBELLE", S))
 
+FAULT_RECORDS = _schema(
+    ("fault_id", T.LongType()), ("nom_abrege_d", S), ("poste_nom_site", S), ("nom_expl", S),
+    ("date_heure_debut", TS), ("date_heure_fin", TS), ("puissance_coupee", D), ("cause", I))
+
+# Whole spreadsheet files, as they lie in their folder.
+WORKBOOKS = _schema(("file_name", S), ("content", T.BinaryType()))
+
 SOURCES: dict[str, T.StructType] = {
     "feeder_readings": FEEDER_READINGS,
     "energy_history": ENERGY_HISTORY,
@@ -52,6 +59,8 @@ SOURCES: dict[str, T.StructType] = {
     "origin_codes": ORIGIN_CODES,
     "tmc_objectives": TMC_OBJECTIVES,
     "org_structures": ORG_STRUCTURES,
+    "fault_records": FAULT_RECORDS,
+    "workbooks": WORKBOOKS,
 }
 
 # Published column names of the fact table, keyed by the snake_case name used

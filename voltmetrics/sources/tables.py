@@ -1,4 +1,4 @@
-"""Read the nine sources with their declared schemas.
+"""Read the sources with their declared schemas.
 
 A source is either a Parquet dataset ``<root>/<name>.parquet`` or, when the
 root is given as ``catalog:<database>``, the catalog table ``<database>.<name>``.
