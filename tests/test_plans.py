@@ -40,6 +40,12 @@ def test_reports_scan_each_event_table_once(spark):
     assert len(re.findall(r"FileScan parquet [^\n]*feeder_readings", plan)) <= 2  # rows and month totals
 
 
+def test_quality_reports_scan_the_incidents_once(spark):
+    for query in (reports.unknown_code_report, reports.duplicate_event_report):
+        plan = _plan(query(spark, sf_dir("sf0.01")))
+        assert len(re.findall(r"FileScan parquet [^\n]*incidents", plan)) == 1
+
+
 def test_no_python_evaluation_in_headline_plans(spark):
     for q in (events.outage_fact, energy.monthly_power, reports.outage_islands_per_feeder):
         plan = _plan(q(spark, sf_dir("sf0.01")))

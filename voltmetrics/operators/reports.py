@@ -34,12 +34,16 @@ def feeder_monthly_energy(rows: DataFrame) -> DataFrame:
 
 def energy_by_directorate_month(readings: DataFrame, first_year: int = 2025) -> DataFrame:
     """Live energy, reading count, distinct feeders and substations per directorate and month."""
-    r = readings.where(cal.since_year("date_releve", first_year))
-    return (r.groupBy("libelle_direction", cal.month_start("date_releve").alias("month"))
-            .agg(F.coalesce(F.sum(nan_to_null("energie_livree")), F.lit(0.0)).alias("energie"),
-                 F.count(F.lit(1)).alias("readings"),
-                 F.countDistinct(strip_text("libelle_depart")).alias("feeders"),
-                 F.countDistinct(strip_text("libelle_ouvrage")).alias("substations")))
+    # One row per feeder and substation first, so that the distinct counts never expand the readings.
+    per = (readings.where(cal.since_year("date_releve", first_year))
+           .groupBy("libelle_direction", cal.month_start("date_releve").alias("month"),
+                    strip_text("libelle_depart").alias("_feeder"), strip_text("libelle_ouvrage").alias("_substation"))
+           .agg(F.sum(nan_to_null("energie_livree")).alias("_energy"), F.count(F.lit(1)).alias("_rows")))
+    return (per.groupBy("libelle_direction", "month")
+            .agg(F.coalesce(F.sum("_energy"), F.lit(0.0)).alias("energie"),
+                 F.sum("_rows").alias("readings"),
+                 F.countDistinct("_feeder").alias("feeders"),
+                 F.countDistinct("_substation").alias("substations")))
 
 
 def feeder_reliability_year(events: DataFrame) -> DataFrame:
@@ -142,16 +146,13 @@ def history_live_overlap(history: DataFrame, live: DataFrame) -> DataFrame:
 
 
 def _duplicates(df: DataFrame, label: str) -> DataFrame:
-    cols = df.columns
-    exact = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-             .groupBy(cal.month_start("date_heure_debut").alias("month"))
-             .agg(F.sum("_n").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_rows")))
-    stripped = (df.withColumn("imputation", strip_text("imputation")).distinct()
-                .groupBy(cal.month_start("date_heure_debut").alias("month"))
-                .agg(F.count(F.lit(1)).alias("distinct_after_strip")))
-    return (exact.join(stripped, exact["month"].eqNullSafe(stripped["month"]))
-            .select(F.lit(label).alias("typologie"), exact["month"],
-                    F.col("raw_rows").cast("bigint"), "distinct_rows", "distinct_after_strip"))
+    # Exact repeats are combined first; what only stripping makes equal is found among the rows left.
+    exact = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    stripped = (exact.withColumn("imputation", strip_text("imputation")).groupBy(*df.columns)
+                .agg(F.sum("_n").alias("_raw"), F.count(F.lit(1)).alias("_distinct")))
+    return (stripped.groupBy(F.lit(label).alias("typologie"), cal.month_start("date_heure_debut").alias("month"))
+            .agg(F.sum("_raw").alias("raw_rows"), F.sum("_distinct").alias("distinct_rows"),
+                 F.count(F.lit(1)).alias("distinct_after_strip")))
 
 
 def duplicate_event_report(incidents: DataFrame, manoeuvres: DataFrame) -> DataFrame:
@@ -162,21 +163,14 @@ def duplicate_event_report(incidents: DataFrame, manoeuvres: DataFrame) -> DataF
 def unknown_code_report(incidents: DataFrame, signal: DataFrame, cause: DataFrame,
                         origin: DataFrame, first_year: int = FIRST_EVENT_YEAR) -> DataFrame:
     """Code values (null included) matching no code-table entry, with their incident counts."""
-    since = cal.since_year("date_heure_debut", first_year)
-    parts = []
-    for column, table, key in (("signalisation", signal, "code_signal"),
-                               ("cause", cause, "code_cause"),
-                               ("code_origine_bcc", origin, "code_origine_bcc")):
-        codes = table.select(F.col(key).alias("_code"))
-        bad = incidents.join(codes, incidents[column] == codes["_code"], "left_anti")
-        parts.append(bad.groupBy(F.col(column).alias("code"))
-                     .agg(F.count(F.lit(1)).alias("rows"),
-                          F.count(F.when(since, 1)).alias("rows_since_2020"))
-                     .select(F.lit(column).alias("code_column"), "code", "rows", "rows_since_2020"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = {"signalisation": (signal, "code_signal"), "cause": (cause, "code_cause"),
+              "code_origine_bcc": (origin, "code_origine_bcc")}
+    codes = F.inline(F.array(*[F.struct(F.lit(c).alias("code_column"), F.col(c).alias("code")) for c in tables]))
+    seen = (incidents.select(cal.since_year("date_heure_debut", first_year).alias("_since"), codes)
+            .groupBy("code_column", "code")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_since"), 1)).alias("rows_since_2020")))
+    known = [table.select(F.lit(c).alias("code_column"), F.col(key).alias("code")) for c, (table, key) in tables.items()]
+    return seen.join(known[0].unionByName(known[1]).unionByName(known[2]), ["code_column", "code"], "left_anti")
 
 
 def unmatched_imputation_report(events: DataFrame, structs: DataFrame) -> DataFrame:
