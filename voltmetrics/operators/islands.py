@@ -12,10 +12,11 @@ more) in one task, so the prefix is computed in two levels:
    earlier chunks, joined back on ``(feeder, day)``.
 
 An interval starts an island when its start is after every earlier end.
-Rows tied on (start, end) are interchangeable, so the order needs no other key.  The
-island of each interval is identified by its island's start, a second prefix
-(the latest island start so far) computed the same way; a grouped aggregation
-on ``(feeder, island_start)`` then forms the islands with partial aggregation.
+Of rows tied on (start, end) only the first starts an island, so the second
+prefix puts that row before the others.  The island of each interval is
+identified by its island's start, a second prefix (the latest island start so
+far) computed the same way; a grouped aggregation on ``(feeder, island_start)``
+then forms the islands with partial aggregation.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 def _prefix(df: DataFrame, value: str, out: str, inclusive: bool) -> DataFrame:
     """``out`` = max of ``value`` over earlier rows (and this row when ``inclusive``) of the feeder."""
-    order = ["_start", "_end"]
+    order = ["_start", "_end", F.asc_nulls_last(value)]
     frame_end = Window.currentRow if inclusive else -1
     local = (Window.partitionBy("_feeder", "_chunk").orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, frame_end))

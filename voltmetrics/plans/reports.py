@@ -331,15 +331,15 @@ FROM g GROUP BY feeder, island
 
 
 def energy_forecast_model(spark: SparkSession, source_dir: str, test_from=None) -> DataFrame:
-    """Learned monthly energy forecast against carry-forward; the last six complete months are held out.
+    """Learned energy forecast of the two months from the open one on, and how it did on past months.
 
-    Only complete months (before the open month of the run date) are used.
+    Only complete months (before the open month of the run date) are used; the last six are held out.
     """
     src = common.sources(spark, source_dir)
     cur = common.RUN_DATE.replace(day=1)
     per = reports.feeder_monthly_energy(common.energy_rows(src)).where(
         F.col("month") < F.lit(cur).cast("date"))
-    return forecast_model.energy_forecast(per, test_from or add_months(cur, -6))
+    return forecast_model.energy_forecast(per, test_from or add_months(cur, -6), cur)
 
 
 def incident_cause_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
