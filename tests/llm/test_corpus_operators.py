@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -232,6 +234,40 @@ def test_likeness_scores_prefer_the_target(spark, odd):
     assert lm_scores.quality_likeness(odd, labels).count() == odd.count()
 
 
+def test_likeness_counts_every_target_and_every_character(spark, monkeypatch):
+    monkeypatch.setattr(lm_scores, "BLOCK_IDS", 9000)
+    # Short made-up texts over 400 characters; most are targets.
+    texts = {i: "".join(chr(0x4E00 + i * k % 401) for k in (1, 2, 7)) + str(i) for i in range(24000)}
+    good = {i for i in texts if i % 8}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in good)) for i in texts], "doc_id long, quality int")
+    size = len(set("".join(texts.values()))) + 1
+
+    def model(ids):
+        grams = Counter(("^^" + texts[i])[k:k + 3] for i in ids for k in range(len(texts[i])))
+        sums = [Counter() for _ in range(5)]
+        for (a, b, c), n in grams.items():
+            for table, key in zip(sums, ("", c, b, b + c, a + b)):
+                table[key] += n
+        return grams, sums
+
+    (wanted, target), (every, corpus) = model(good), model(texts)
+    scale = sum(wanted.values()) / sum(every.values())
+
+    def loss(gram, grams, sums, scale):
+        a, b, c = gram
+        total, last, middle, pair, first = (t[k] * scale for t, k in zip(sums, ("", c, b, b + c, a + b)))
+        chance = (last + 20 / size) / (total + 20)
+        chance = (pair + 20 * chance) / (middle + 20)
+        return -math.log((grams[gram] * scale + 20 * chance) / (first + 20))
+
+    scores = {r.doc_id: r.score for r in lm_scores.quality_likeness(docs, labels).collect()}
+    for i in range(0, 24000, 501):
+        grams = [("^^" + texts[i])[k:k + 3] for k in range(len(texts[i]))]
+        want = sum(loss(g, wanted, target, 1) - loss(g, every, corpus, scale) for g in grams) / len(grams)
+        assert scores[i] == pytest.approx(want, abs=1e-5)
+
+
 @pytest.mark.parametrize("block", [1, 2, 3, 7, 100])
 def test_token_files_are_counted_across_blocks(spark, tmp_path, block):
     sizes = {"a.bin": ([3, 0, 0, 9, 1], 2), "b.bin": ([], 0), "c.bin": ([4], 0), "d.bin": ([], 5)}

@@ -6,26 +6,31 @@ with the corpus counts scaled to the size of the target.  The score of a
 document is the mean, over its characters, of the target model's loss less the
 corpus model's loss; the lower it is, the closer the document is to the target.
 
-The vocabulary is the ``VOCABULARY - 1`` most frequent characters of the corpus
-and one entry for all others.  That bounds both models by ``VOCABULARY ** 3``
-numbers at any corpus size, so scoring needs no shuffle of the texts.
+Every character of the corpus has an entry of its own, and every trigram that
+occurs is in the table, so the models grow with the corpus.  Trigrams of the
+most frequent characters are numbered densely and looked up directly; all
+others are found in a sorted list.  Scoring needs no shuffle of the texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY = 128
+from voltmetrics.session import shared_dir
+
+# Entries, by frequency, whose trigrams are numbered densely.  This sets the speed only, not the scores.
+COMMON = 128
 # Weight of the shorter context in each estimate, in characters seen.
 SMOOTHING = 20.0
-# Most good documents that the target model is fitted on.  Their ids are then few enough to send to
-# all executors, so that no text is shuffled; a trigram model gains nothing from more.
-TARGET_DOCS = 20_000
+# Target ids sent to the executors at once, about; each block of them takes one pass over the texts.
+BLOCK_IDS = 1_000_000
 # Characters of a text that are looked up at once, which bounds memory on very long texts.
 _CHUNK = 1 << 20
 
@@ -37,77 +42,146 @@ def _pieces(text: str | None) -> Iterator[np.ndarray]:
         yield points[max(0, at - 2):at + _CHUNK]
 
 
-def _trigrams(text: str | None, entry: np.ndarray) -> Iterator[np.ndarray]:
-    """The number of the trigram that ends at each character; entry 0 stands before the text."""
-    size = int(entry.max()) + 1 if len(entry) else 1
+def _trigrams(text: str | None, entry: np.ndarray, size: int = 0) -> Iterator[np.ndarray]:
+    """The number of the trigram that ends at each character; entry 0 stands before the text.
+
+    ``size`` is the number of entries, counted if not given.  Trigrams with an
+    entry from ``COMMON`` on are numbered after all those without.
+    """
+    size = size or (int(entry.max()) + 1 if len(entry) else 1)
+    base = min(size, COMMON)
     for nth, points in enumerate(_pieces(text)):
         codes = entry[points].astype(np.int64)
         if nth == 0:
             codes = np.concatenate(([0, 0], codes))
-        yield (codes[:-2] * size + codes[1:-1]) * size + codes[2:]
+        a, b, c = codes[:-2], codes[1:-1], codes[2:]
+        found = (a * base + b) * base + c
+        if codes.max() >= base:
+            rare = np.maximum(np.maximum(a, b), c) >= base
+            found[rare] = base ** 3 + ((a * size + b) * size + c)[rare]
+        yield found
+
 
+def _entries(numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The three entries of each trigram number."""
+    base = min(size, COMMON)
+    rare = numbers >= base ** 3
+    step = np.where(rare, size, base)
+    pair, last = np.divmod(numbers - rare * base ** 3, step)
+    return *np.divmod(pair, step), last
+
+
+def _count(docs: DataFrame, numbers, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that occur in the texts, ascending, and how often; ``numbers`` maps a text to arrays of them.
+
+    Numbers below ``size`` are counted in a table, the others by sorting.
+    """
+    def rows(seen: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(n, pa.int64())], ["number", "n"])
 
-def _count(docs: DataFrame, numbers, size: int) -> np.ndarray:
-    """How often each number below ``size`` occurs in the texts; ``numbers`` maps a text to arrays of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
+        total, others, held = np.zeros(size, np.int64), [], 0
         for batch in batches:
             for text in batch.column(0):
                 for found in numbers(text.as_py()):
+                    if len(found) and found.max() >= size:
+                        others.append(found[found >= size])
+                        held += len(others[-1])
+                        found = found[found < size]
                     if len(found) * 8 > size:
                         total += np.bincount(found, minlength=size)
                     else:
                         np.add.at(total, found, 1)
+                    if held > 4 * _CHUNK:
+                        yield rows(*np.unique(np.concatenate(others), return_counts=True))
+                        others, held = [], 0
+        if others:
+            yield rows(*np.unique(np.concatenate(others), return_counts=True))
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["number", "n"])
+        yield rows(seen, total[seen])
 
     counts = docs.select(F.col("text").cast("string")).mapInArrow(run, "number long, n long") \
-        .groupBy("number").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(size)
-    out[counts["number"]] = counts["n"]
-    return out
+        .groupBy("number").agg(F.sum("n").alias("n")).toPandas().sort_values("number")
+    return counts["number"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
 
 
-def _losses(counts: np.ndarray) -> np.ndarray:
-    """Natural-log losses of a trigram table ``counts[a, b, c]``, each order smoothed by the next shorter one."""
-    size = counts.shape[0]
-    chance = np.full(size, 1 / size)
-    for table in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        chance = (table + SMOOTHING * chance) / (table.sum(axis=-1, keepdims=True) + SMOOTHING)
-    return -np.log(chance)
+def _losses(numbers: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """Natural-log losses of the trigrams ``numbers``, each order smoothed by the next shorter one."""
+    first, middle, last = _entries(numbers, size)
 
+    def total(key: np.ndarray) -> np.ndarray:
+        _, group = np.unique(key, return_inverse=True)
+        return np.bincount(group, counts)[group]
 
-def fit(docs: DataFrame, target: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The vocabulary entry of every code point, and the loss difference of every trigram.
+    chance = (total(last) + SMOOTHING / size) / (counts.sum() + SMOOTHING)
+    chance = (total(middle * size + last) + SMOOTHING * chance) / (total(middle) + SMOOTHING)
+    return -np.log((counts + SMOOTHING * chance) / (total(first * size + middle) + SMOOTHING))
 
-    ``docs`` is the corpus and ``target`` the documents to resemble; both need a
-    ``text``.  With no text at all every difference is 0.
+
+class Model(NamedTuple):
+    """The entry of every code point, and the loss difference of every trigram of the corpus."""
+
+    entry: np.ndarray
+    size: int
+    common: np.ndarray
+    rare: np.ndarray
+    rare_difference: np.ndarray
+
+    def differences(self, text: str | None) -> Iterator[np.ndarray]:
+        """The loss difference at each character of a text of the corpus."""
+        for found in _trigrams(text, self.entry, self.size):
+            rare = found >= len(self.common)
+            if rare.any():
+                out = self.common[np.where(rare, 0, found)]
+                out[rare] = self.rare_difference[np.searchsorted(self.rare, found[rare])]
+                yield out
+            else:
+                yield self.common[found]
+
+
+def fit(docs: DataFrame, targets: list[DataFrame]) -> Model:
+    """Count both models.
+
+    ``docs`` is the corpus and ``targets`` hold the documents of it to resemble,
+    in any number of parts; all need a ``text``.  With no target text every
+    difference follows from smoothing alone.
     """
-    characters = _count(docs, _pieces, 0x110000)
+    points, times = _count(docs, _pieces, 0x110000)
     # The two code points that a later piece repeats count twice, which only matters to the order of rare ones.
-    common = np.argsort(-characters, kind="stable")[:VOCABULARY - 1]
-    entry = np.zeros(0x110000, np.uint8)
-    entry[common] = np.arange(1, VOCABULARY)
+    size = len(points) + 1
+    entry = np.zeros(0x110000, np.uint32)
+    entry[points[np.argsort(-times, kind="stable")]] = np.arange(1, size)
+    dense = min(size, COMMON) ** 3
 
     def trigrams(text: str | None) -> Iterator[np.ndarray]:
-        return _trigrams(text, entry)
+        return _trigrams(text, entry, size)
 
-    shape = (VOCABULARY,) * 3
-    corpus, wanted = (_count(rows, trigrams, VOCABULARY ** 3).reshape(shape) for rows in (docs, target))
+    numbers, corpus = _count(docs, trigrams, dense)
+    wanted = np.zeros(len(numbers))
+    for part in targets:
+        seen, n = _count(part, trigrams, dense)
+        wanted[np.searchsorted(numbers, seen)] += n
     corpus *= wanted.sum() / max(corpus.sum(), 1)
-    return entry, (_losses(wanted) - _losses(corpus)).astype(np.float32).ravel()
+    difference = (_losses(numbers, wanted, size) - _losses(numbers, corpus, size)).astype(np.float32)
+    split = np.searchsorted(numbers, dense)
+    common = np.zeros(dense, np.float32)
+    common[numbers[:split]] = difference[:split]
+    return Model(entry, size, common, numbers[split:], difference[split:])
 
 
-def score(docs: DataFrame, entry: np.ndarray, difference: np.ndarray) -> DataFrame:
-    """``(doc_id, n_tokens, score)`` of every whole text; the score of a null or empty text is null."""
-    model = docs.sparkSession.sparkContext.broadcast((entry, difference))
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """``(doc_id, n_tokens, score)`` of every whole text; the score of a null or empty text is null.
+
+    ``docs`` are documents of the corpus that the model was fitted on.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry, difference = model.value
+        model = Model(*shared.value)
         for batch in batches:
             sizes, scores = [], []
             for text in batch.column(1):
-                parts = [(len(t), float(difference[t].sum(dtype=np.float64))) for t in _trigrams(text.as_py(), entry)]
+                parts = [(len(d), float(d.sum(dtype=np.float64))) for d in model.differences(text.as_py())]
                 sizes.append(sum(n for n, _ in parts))
                 scores.append(sum(x for _, x in parts) / sizes[-1] if sizes[-1] else None)
             yield pa.RecordBatch.from_arrays(
@@ -121,9 +195,12 @@ def score(docs: DataFrame, entry: np.ndarray, difference: np.ndarray) -> DataFra
 def quality_likeness(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document scored for likeness to those that ``labels(doc_id, quality)`` calls good (1).
 
-    The target model takes the ``TARGET_DOCS`` good documents with the smallest
-    hash of their id, the corpus model all documents.
+    The target model takes all good documents, the corpus model all documents.
     Repeated rows stay repeated; columns besides ``doc_id`` and ``text`` are ignored.
     """
-    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-    return score(docs, *fit(docs, docs.join(F.broadcast(good.limit(TARGET_DOCS)), "doc_id", "left_semi")))
+    shared_dir(docs.sparkSession)
+    good = labels.where("quality = 1").select("doc_id").distinct().checkpoint()
+    blocks = max(1, math.ceil(good.count() / BLOCK_IDS))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    return score(docs, fit(docs, [docs.join(F.broadcast(good.where(block == i)), "doc_id", "left_semi")
+                                  for i in range(blocks)]))
