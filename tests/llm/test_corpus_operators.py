@@ -221,6 +221,14 @@ def test_licenses_are_found_with_small_changes(spark, odd):
     assert licenses.find_licenses(odd).count() == 0
 
 
+def test_short_notices_may_lack_or_change_a_word():
+    scanner = licenses.Scanner(licenses.NOTICES.items())
+    for text in ["Released under MIT License", "Released under an MIT License", "released, under the MIT license"]:
+        assert [(name, a, b) for name, _, a, b in scanner.scan(f"{text}. {text}")] == \
+            [("MIT", 0, len(text)), ("MIT", len(text) + 2, 2 * len(text) + 2)]
+    assert scanner.scan("Released under the Moon License") == []
+
+
 def test_likeness_scores_prefer_the_target(spark, odd):
     docs = documents(spark, [(i, ("abc cab bca " if i % 4 == 0 else "xyz zzy yxx ") * 20, "en", "s") for i in range(80)]
                      + [(90, None, "en", "s")])

@@ -1,25 +1,24 @@
 """Find licence texts in documents.
 
-The templates' word shingles are winnowed into an inverted index.  Documents
-that share a shingle with it are aligned word by word with the templates they
-point to, within a band around the shared shingles, so that changed, missing
-and added words are tolerated and the matched span is known.
+Each template is indexed by words that no sufficient match can lack.  Where a
+document has one of them, and enough of the template's other words nearby, the
+two are aligned word by word in both directions from there, within a band, so
+that changed, missing and added words are tolerated and the span is known.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, insort
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Shingle length and winnowing window: a shared run of SHINGLE + WINDOW - 1 words is always found.
-SHINGLE = 3
-WINDOW = 2
-# How many words the alignment may drift from the shared shingles, and the least share of a template to report.
+# How many words the alignment may drift from the diagonal, and the least share of a template to report.
 BAND = 8
 MIN_COVERAGE = 0.8
 
@@ -35,68 +34,107 @@ NOTICES = {
                           "permitted provided that the following conditions are met",
 }
 
+# Words that tell licences apart, as numbers do: a match has all those of its template and no others.
+NAMING = frozenset("""
+    apache mit isc zlib boost bsd gnu gpl lgpl agpl gfdl affero lesser mozilla mpl eclipse epl artistic unlicense
+    creative cc cc0 nc sa nd noncommercial sharealike noderivatives noderivs
+""".split())
+
 _WORD = re.compile("[A-Za-z0-9]+")
 
 
-def winnow(words: list[str]) -> list[int]:
-    """Positions of the shingles that stand for a text: the smallest hash of each window, the last on ties."""
-    count = max(len(words) - SHINGLE + 1, 0)
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + SHINGLE])) for i in range(count)]
-    return sorted({min(range(i, min(i + WINDOW, count)), key=lambda j: (hashes[j], -j))
-                   for i in range(max(count - WINDOW + 1, min(count, 1)))})
+def _is_number(word: str) -> bool:
+    return any(map(str.isdigit, word))
+
+
+class Template:
+    """The words of one wording, and what a match of it needs."""
+
+    def __init__(self, name: str, text: str):
+        self.name, self.words = name, _WORD.findall(text.lower())
+        self.distinct = frozenset(self.words)
+        self.naming = self.distinct & NAMING
+        self.numbers = Counter(filter(_is_number, self.words))
+        self.needed = self.naming | self.numbers.keys()
+        self.may_miss = len(self.words) - math.ceil(MIN_COVERAGE * len(self.words))
+
+    def anchors(self) -> list[int]:
+        """Positions of which every sufficient match has at least one."""
+        if self.needed:
+            sure = max(self.needed, key=lambda w: (not w.isdigit(), len(w), w))
+            return [at for at, word in enumerate(self.words) if word == sure]
+        return sorted(range(len(self.words)), key=lambda at: (-len(self.words[at]), at))[:self.may_miss + 1]
+
+    def align(self, words: list[str], at: int, own: int) -> tuple[int, float, int, int] | None:
+        """``(rank, coverage, first, last)`` of the match in which word ``at`` is the template's word ``own``.
+
+        The rank is the number of matched words less those missing and added.
+        """
+        size, start = len(self.words), at - own
+        if start >= 0 and words[start:start + size] == self.words:
+            return size, 1.0, start, start + size - 1
+        near = self.distinct.intersection(words[max(0, start - BAND):start + size + BAND])
+        if len(near) < len(self.distinct) - self.may_miss or not self.needed <= near:
+            return None
+        before, back = _extend(self.words[:own][::-1], words[max(0, start - BAND):at][::-1])
+        after, ahead = _extend(self.words[own + 1:], words[at + 1:start + size + BAND])
+        matched, first, last = before + 1 + after, at - back, at + ahead
+        span = words[first:last + 1]
+        if matched < size - self.may_miss or NAMING.intersection(span) != self.naming \
+                or self.numbers - Counter(filter(_is_number, span)):
+            return None
+        return 3 * matched - len(span) - size, matched / size, first, last
+
+
+def _extend(template: list[str], words: list[str]) -> tuple[int, int]:
+    """How many words match in the best alignment from the start of both, and how many words it reaches over.
+
+    Cells hold ``(matches - skipped words, matches, -reach)``.
+    """
+    none = (-len(template) - len(words) - BAND, 0, 0)
+    above = {j: (-j, 0, 0) for j in range(min(len(words), BAND) + 1)}
+    best = (0, 0, 0)
+    for i, wanted in enumerate(template, 1):
+        row: dict[int, tuple[int, int, int]] = {}
+        for j in range(max(0, i - BAND), min(len(words), i + BAND) + 1):
+            skipped = max(above.get(j, none), row.get(j - 1, none))
+            cell = (skipped[0] - 1, *skipped[1:])
+            if j and words[j - 1] == wanted:
+                before = above.get(j - 1, none)
+                cell = max(cell, (before[0] + 1, before[1] + 1, -j))
+            row[j] = cell
+            best = max(best, cell)
+        above = row
+    return best[1], -best[2]
 
 
 class Scanner:
-    """The inverted index of a set of templates."""
+    """The inverted index of a set of templates, given as ``(name, wording)``."""
 
-    def __init__(self, templates: dict[str, str]):
-        self.templates = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
-        self.index: dict[tuple[str, ...], list[tuple[str, int]]] = {}
-        for name, words in self.templates.items():
-            for at in winnow(words):
-                self.index.setdefault(tuple(words[at:at + SHINGLE]), []).append((name, at))
-        self._first = {shingle[0] for shingle in self.index}
+    def __init__(self, templates: Iterable[tuple[str, str]]):
+        self.index: dict[str, list[tuple[Template, int]]] = {}
+        for template in (Template(*t) for t in templates):
+            for at in template.anchors():
+                self.index.setdefault(template.words[at], []).append((template, at))
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """``(template, coverage, start, end)`` of each match, in code points with the end exclusive.
 
-        A template's matches do not overlap each other; those of different templates may.
+        Where matches overlap, only the best one counts.
         """
-        words = _WORD.findall((text or "").lower()) if text else []
-        shared = [(name, at - own) for at, word in enumerate(words) if word in self._first
-                  for name, own in self.index.get(tuple(words[at:at + SHINGLE]), ())]
-        if not shared:
+        # Lower case only now, since some other letters become ASCII ones with it.
+        words = " ".join(_WORD.findall(text or "")).lower().split()
+        found = {(match, template.name) for at, word in enumerate(words) if word in self.index
+                 for template, own in self.index[word] if (match := template.align(words, at, own))}
+        if not found:
             return []
-        spans, found, reached = [m.span() for m in _WORD.finditer(text)], [], {}
-        for name, shift in sorted(set(shared), key=lambda x: (x[1], x[0])):
-            first, last, matched = self._align(self.templates[name], words, shift)
-            coverage = matched / len(self.templates[name])
-            if coverage >= MIN_COVERAGE and first >= reached.get(name, 0):
-                reached[name] = last + 1
-                found.append((name, coverage, spans[first][0], spans[last][1]))
-        return found
-
-    @staticmethod
-    def _align(template: list[str], words: list[str], shift: int) -> tuple[int, int, int]:
-        """First and last matched word and the number of matches of the best alignment near one diagonal.
-
-        Cells hold ``(matches - skipped words, matches, first, last)``; template
-        words are skipped at a cost, words before and after the match for free.
-        """
-        none = (0, 0, -1, -1)
-        above: dict[int, tuple[int, int, int, int]] = {}
-        best = none
-        for i, wanted in enumerate(template):
-            row: dict[int, tuple[int, int, int, int]] = {}
-            for j in range(max(0, i + shift - BAND), min(len(words), i + shift + BAND + 1)):
-                up, left, before = above.get(j, none), row.get(j - 1, none), above.get(j - 1, none)
-                cell = max((up[0] - 1, *up[1:]), (left[0] - 1, *left[1:]), none)
-                if words[j] == wanted:
-                    cell = max(cell, (before[0] + 1, before[1] + 1, before[2] if before[1] else j, j))
-                row[j] = cell
-                best = max(best, cell, key=lambda c: (c[0], -c[3]))
-            above = row
-        return best[2], best[3], best[1]
+        kept: list[tuple[int, int, str, float]] = []
+        for (_, coverage, first, last), name in sorted(found, key=lambda f: (-f[0][0], -f[0][1], f[0][2], f[1])):
+            at = bisect_left(kept, (first,))
+            if (at == 0 or kept[at - 1][1] < first) and (at == len(kept) or last < kept[at][0]):
+                insort(kept, (first, last, name, coverage))
+        spans = [m.span() for m in _WORD.finditer(text)]
+        return [(name, coverage, spans[first][0], spans[last][1]) for first, last, name, coverage in kept]
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
@@ -106,7 +144,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
     in any case and punctuation not at all.  Texts that are null or hold no
     licence give no row; repeated rows give repeated rows.
     """
-    scanner = Scanner(NOTICES if templates is None else templates)
+    scanner = Scanner((NOTICES if templates is None else templates).items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
