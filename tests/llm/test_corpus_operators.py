@@ -229,6 +229,26 @@ def test_short_notices_may_lack_or_change_a_word():
     assert scanner.scan("Released under the Moon License") == []
 
 
+@pytest.mark.parametrize("text, names", [
+    ("licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("licensed under the GNU General Public License, version 3", ["GPL-3.0"]),
+    ("Licensed under the GNU General Public License version 9", ["GPL"]),
+    ("released under the GPLv2 or later", ["GPL-2.0-or-later"]),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", ["GPL-3.0"]),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+     "version 2.1 of the License, or (at your option) any later version", ["LGPL-2.1-or-later"]),
+    ("Licensed under CC BY 4.0", ["CC-BY-4.0"]),
+    ("Licensed under CC BY-SA 3.0", ["CC-BY-SA-3.0"]),
+    ("Licensed under CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+    ("subject to the terms of the Mozilla Public License, v. 2.0", ["MPL-2.0"]),
+    ("Released under the ISC License. Released under the BSD License", ["ISC", "BSD"]),
+    ("Licensed under the 3-clause BSD license", ["BSD-3-Clause"]),
+    ("released under the sea in version 2", []),
+])
+def test_each_licence_has_its_own_name(text, names):
+    assert [name for name, *_ in licenses.Scanner(licenses.default_templates()).scan(text)] == names
+
+
 def test_likeness_scores_prefer_the_target(spark, odd):
     docs = documents(spark, [(i, ("abc cab bca " if i % 4 == 0 else "xyz zzy yxx ") * 20, "en", "s") for i in range(80)]
                      + [(90, None, "en", "s")])

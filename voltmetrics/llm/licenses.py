@@ -18,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltmetrics.llm.license_wordings import wordings
+
 # How many words the alignment may drift from the diagonal, and the least share of a template to report.
 BAND = 8
 MIN_COVERAGE = 0.8
 
-# Licence notices looked for by default: identifier and wording.
+# The most usual notices: identifier and wording.  ``license_wordings`` has the others.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
@@ -36,7 +38,7 @@ NOTICES = {
 
 # Words that tell licences apart, as numbers do: a match has all those of its template and no others.
 NAMING = frozenset("""
-    apache mit isc zlib boost bsd gnu gpl lgpl agpl gfdl affero lesser mozilla mpl eclipse epl artistic unlicense
+    apache mit isc zlib boost bsd freebsd gnu gpl lgpl agpl gfdl affero lesser mozilla mpl eclipse epl artistic unlicense
     creative cc cc0 nc sa nd noncommercial sharealike noderivatives noderivs
 """.split())
 
@@ -137,14 +139,20 @@ class Scanner:
         return [(name, coverage, spans[first][0], spans[last][1]) for first, last, name, coverage in kept]
 
 
+def default_templates() -> list[tuple[str, str]]:
+    """``(identifier, wording)`` of all notices, titles and permissions known here, each wording once."""
+    known = {" ".join(_WORD.findall(text.lower())): name for name, text in [*wordings(), *NOTICES.items()]}
+    return [(name, text) for text, name in known.items()]
+
+
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
     """``(doc_id, license, coverage, start, end)`` for each licence text in the whole texts of ``docs``.
 
-    ``templates`` maps names to wordings (default: ``NOTICES``); letters count
-    in any case and punctuation not at all.  Texts that are null or hold no
+    ``templates`` maps names to wordings (default: ``default_templates()``);
+    letters count in any case and punctuation not at all.  Texts that are null or hold no
     licence give no row; repeated rows give repeated rows.
     """
-    scanner = Scanner((NOTICES if templates is None else templates).items())
+    scanner = Scanner(default_templates() if templates is None else templates.items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
