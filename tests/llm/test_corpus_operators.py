@@ -209,6 +209,19 @@ def test_personal_data_by_pattern_and_context(spark, odd):
     assert personal_data.mask_personal_data(odd).count() == odd.count()
 
 
+def test_identifiers_in_contact_lists_are_found_whole(spark):
+    # Made-up contacts.
+    seeds = [(i, f"office {i} you may call: +49 30 5550{i:03} today", "en", "s") for i in range(40)]
+    docs = documents(spark, seeds + [(50, "you may call: 0171 234 5678 today", "en", "s"),
+                                     (51, "you may call: 0171 / 234-5679 10.0.0.1 and 3rd", "en", "s")])
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked[50] == "you may call: [phone] today" and masked[51] == "you may call: [phone] [ip] and 3rd"
+    text = "mail a@b.example c@d.example e@f.example"
+    spans = spark.createDataFrame([(text,)], "text string").select(
+        F.transform(personal_data.base_spans(F.col("text")), personal_data._context)).first()[0]
+    assert spans == [None, "mail a@b.example", "a@b.example c@d.example"]
+
+
 def test_licenses_are_found_with_small_changes(spark, odd):
     apache = licenses.NOTICES["Apache-2.0"]
     changed = "Permission is hereby granted, free of any charge, to every person obtaining a copy of this software and " \

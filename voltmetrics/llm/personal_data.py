@@ -22,8 +22,10 @@ EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-# Other identifiers: whole words with a digit or an at sign.
-IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# Other identifiers: neighbouring groups of digits, or else whole words with a digit or an at sign.
+_GROUP = r"(?![0-9]++(?:\.[0-9]++){3})[0-9][0-9()/.-]*+(?![\w@%+])"
+IDENTIFIER = (rf"(?<!\S)(?:[+(]*+{_GROUP}(?:\x20(?:[/-]\x20)?\(?{_GROUP})*+\S*+"
+              r"|[^\s0-9@]*+[0-9@]\S*+)")
 BYTE_NUMBER = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"
 
 # Characters before an identifier in which its two context words are looked for.
@@ -38,14 +40,24 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
     """All matches from left to right, as ``(kind, start, end, value, context)`` in code points."""
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     steps = F.zip_with(gaps, found, lambda gap, value: F.struct(
-        value.alias("value"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("context"),
+        value.alias("value"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
         F.char_length(gap).alias("gap"), F.char_length(value).alias("length")))
-    ends = F.aggregate(steps, F.array(F.lit(0)), lambda ends, step: F.array_append(
-        ends, F.element_at(ends, -1) + step["gap"] + F.coalesce(step["length"], F.lit(0))))
-    placed = F.zip_with(steps, F.slice(ends, 2, F.size(steps)), lambda step, end: F.struct(
-        F.lit(kind).alias("kind"), (end - step["length"]).cast("long").alias("start"), end.cast("long").alias("end"),
-        step["value"].alias("value"), step["context"].alias("context")))
-    return F.filter(placed, lambda span: span["value"].isNotNull())
+
+    def place(spans: Column, step: Column) -> Column:
+        last = F.element_at(spans, -1)
+        start = last["end"] + step["gap"]
+        # The words before a match may reach into the matches before it.
+        context = F.right(F.concat(last["context"], last["value"], step["before"]), F.lit(CONTEXT_CHARS))
+        return F.array_append(spans, F.struct(
+            F.lit(kind).alias("kind"), start.alias("start"), (start + step["length"]).alias("end"),
+            step["value"].alias("value"), context.alias("context")))
+
+    zero, empty = F.lit(0).cast("long"), F.lit("")
+    first = F.struct(F.lit(kind).alias("kind"), zero.alias("start"), zero.alias("end"), empty.alias("value"),
+                     empty.alias("context"))
+    # The last gap has no match after it.
+    return F.aggregate(F.filter(steps, lambda step: step["value"].isNotNull()), F.array(first), place,
+                       lambda spans: F.slice(spans, 2, F.size(spans)))
 
 
 def _digits(value: Column) -> Column:
