@@ -175,6 +175,13 @@ def test_mix_meets_every_target(spark, odd):
     assert mixing.mix(odd).count() == odd.count()
 
 
+@pytest.mark.parametrize("share", [0.999, 1.999])
+def test_a_target_just_below_a_whole_epoch_takes_it(spark, monkeypatch, share):
+    monkeypatch.setattr(mixing, "TOTAL_SHARE", share)
+    docs = documents(spark, [(i, "w " * 10, "en", "s") for i in range(10)])
+    assert [r.taken for r in mixing.mix(docs).collect()] == [10 * round(share)] * 10
+
+
 def test_multiset_prints_add_up(spark, odd):
     texts = spark.createDataFrame([("one\ntwo\nthree", "three\none\ntwo", "one\nthree", "two", "two\ntwo")],
                                   ["a", "b", "c", "d", "e"])

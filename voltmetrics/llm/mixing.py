@@ -69,7 +69,11 @@ def find_cuts(docs: DataFrame) -> DataFrame:
                                                          F.count(F.lit(1)).alias("n")))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = sources.withColumn("epochs", epochs.cast("long")).withColumn(
-        "rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long")).checkpoint()
+        "rest", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
+    # A rest that rounds up to the whole source is one more epoch.
+    full = (F.col("source_size") > 0) & (F.col("rest") == F.col("source_size"))
+    sources = sources.withColumns({"epochs": F.col("epochs") + full.cast("long"),
+                                   "rest": F.when(full, 0).otherwise(F.col("rest"))}).checkpoint()
 
     rank = (F.col("key") / F.lit(2.0 ** 64) + 0.5) * F.ceil(F.col("n") / RANGE_ROWS)
     budget = if_small(sources.select(F.col("source").alias("name"), "rest", "n"))
