@@ -66,6 +66,14 @@ def test_simhash_groups_equal_brute_force(odd):
     assert kept.columns == odd.columns
 
 
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("a", "b", "c"))
+    docs = documents(spark, [(i, t, "en", "s") for i, t in
+                             [(1, one), (2, one), (2, two), (3, three), (3, "other words"), (3, three), (None, one)]])
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 5 and set(kept) == {(1, one), (2, two), (3, three), (3, "other words"), (None, one)}
+
+
 def test_no_close_print_is_missed(spark):
     rng = random.Random(3)
     base = [rng.getrandbits(64) for _ in range(300)]

@@ -63,14 +63,15 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, print)`` of every document; ``print`` holds the 64 bits as a long."""
+    """``(doc_id, text_hash, print)`` of every document; ``print`` holds the 64 bits as a long."""
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "print"])
+            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view(np.int64))],
+                                             ["doc_id", "text_hash", "print"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return rows.mapInArrow(prints, "doc_id long, print long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
+    return rows.mapInArrow(prints, "doc_id long, text_hash long, print long")
 
 
 def _leaves(max_distance: int):
@@ -174,6 +175,20 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
             .mapInArrow(_search(max_distance), "u long, v long").distinct())
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``(doc_id, text_hash, print, first)`` of every row; ``first`` is its group's smallest ``(doc_id, text_hash)``."""
+    shared_dir(docs.sparkSession)
+    prints = fingerprints(docs, shingle_words).checkpoint()
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    distinct = prints.groupBy("print").agg(F.min(row).alias("first"))
+    roots = connected_components(near_links(distinct.select("print"), max_distance))
+    classes = distinct.join(roots, distinct["print"] == roots["node"], "left") \
+        .select("print", "first", F.coalesce("root", "print").alias("root"))
+    names = classes.groupBy("root").agg(F.min("first").alias("first"))
+    named = classes.select("print", "root").join(names, "root").select("print", "first")
+    return prints.join(named, "print").select("doc_id", "text_hash", "print", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Every document with its SimHash and the group of near-duplicates it belongs to.
 
@@ -184,27 +199,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     without a ``doc_id`` keep their group but never name one, and columns
     other than ``doc_id`` and ``text`` are ignored.  No rows give no rows.
     """
-    shared_dir(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(near_links(distinct.select("print"), max_distance))
-    classes = distinct.join(roots, distinct["print"] == roots["node"], "left") \
-        .select("print", "first_id", F.coalesce("root", "print").alias("root"))
-    names = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(names, "root").select("print", "component_id")
-    return prints.join(named, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle_words, max_distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The documents without all but the first (smallest ``doc_id``) of each group of near-duplicates.
 
-    All columns are kept.  Of rows that repeat a ``doc_id`` one stays; rows
-    without a ``doc_id`` all stay.
+    All columns are kept.  Rows that share a ``doc_id`` are told apart by their
+    text; of those that repeat both, one stays.  Rows without a ``doc_id`` all stay.
     """
-    found = near_duplicates(docs, shingle_words, max_distance)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = rows.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return kept.withColumn("nth", nth).where("nth = 1 OR doc_id IS NULL").select("row.*")
+    found = _grouped(docs, shingle_words, max_distance)
+    copies = found.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("text_hash") != F.col("first.text_hash"))) \
+        .where("doc_id IS NOT NULL").select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    same = (F.col("doc_id") == F.col("copy_id")) & (F.col("text_hash") == F.col("copy_hash"))
+    nth = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("doc_id"))
+    kept = rows.join(copies, same, "left_anti").withColumn("nth", nth)
+    return kept.where("nth = 1 OR doc_id IS NULL").select("row.*")
