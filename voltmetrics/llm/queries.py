@@ -1,4 +1,4 @@
-"""One function per corpus job, ``(spark, source_dir) -> DataFrame``, over ``documents`` and ``labels``."""
+"""One function per corpus job, ``(spark, source_dir) -> DataFrame``, over the corpus tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltmetrics.llm import byte_bpe, language, licenses, lm_scores, mixing, multiset_prints, personal_data, quality, \
     simhash
+from voltmetrics.llm.vector_codes import compress
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -58,3 +59,8 @@ def token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 def multiset_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's additive fingerprint, beside that of an edited copy."""
     return multiset_prints.edit_likeness(_table(spark, source_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding as sixteen codebook numbers, with what the codes lose."""
+    return compress(_table(spark, source_dir, "embeddings"), parts=16, entries=64, rounds=2)
