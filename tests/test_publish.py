@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from tests.conftest import assert_same_rows, duck_for, sf_dir
 from voltmetrics.plans import energy, events, publish
 from voltmetrics.sinks.jdbc import time_range_predicates
@@ -23,6 +25,34 @@ def test_names_with_spaces_survive(spark):
     assert spark.table("names_probe").columns == ["end (mwh)", "TMC hh (PmoyH)"]
 
 
+def test_a_stop_at_any_point_leaves_the_old_table_or_the_new_one(spark, monkeypatch):
+    old, new = spark.range(3), spark.createDataFrame([("x",)], "other string")
+    publish_table(old, "stopped")
+    statements = []
+
+    def sql(query):
+        statements.append(query)
+        raise KeyboardInterrupt
+
+    for stop in ("write", "swap"):
+        with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+            m.setattr(type(spark), "sql", lambda self, query: sql(query)) if stop == "swap" else \
+                m.setattr(type(old.write), "parquet", lambda self, path: sql(path))
+            publish_table(new, "stopped")
+        assert spark.table("stopped").columns == ["id"] and spark.table("stopped").count() == 3
+    assert len(statements) == 2  # one statement swaps the table, so there is nothing between old and new
+    publish_table(new, "stopped")
+    assert [tuple(r) for r in spark.table("stopped").collect()] == [("x",)]
+
+
+def test_a_table_made_by_other_means_is_taken_over_and_kept(spark):
+    spark.range(2).write.saveAsTable("made_elsewhere")
+    publish_table(spark.range(5), "made_elsewhere")
+    assert spark.table("made_elsewhere").count() == 5
+    kept = [t.name for t in spark.catalog.listTables() if t.name.startswith("made_elsewhere_until_")]
+    assert [spark.table(name).count() for name in kept] == [2]
+
+
 def test_preview_is_bounded_and_never_raises(spark):
     rows = publish.published_table_preview(spark, sf_dir("sf0.001")).collect()
     assert len(rows) == 5

@@ -78,6 +78,8 @@ def test_refresh_sees_moved_values_and_an_emptied_source(spark, tmp_path):
     for rows in ([(row, "x", None)], [(row, None, "x")], [], [(row, "x", None)]):
         table = incremental.refresh_incidents(spark, spark.createDataFrame(rows, columns), root)
         assert [tuple(r) for r in table.collect()] == rows
+        shown = incremental.show_incidents_as(spark, "refreshed_incidents", root, table.columns)
+        assert [tuple(r) for r in shown.collect()] == rows and shown.dtypes == table.dtypes
 
 
 def test_classifier_takes_any_number_of_substations(spark):

@@ -14,6 +14,9 @@ no reader sees, and the rerun starts from the last commit.
   changed into a new generation folder, and commits a manifest naming the
   current generation of every month.  A vanished month simply leaves the
   manifest.
+
+Either table can be shown under its published name: a view that always reads
+what was committed last.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltmetrics.session import shared_dir
-from voltmetrics.sinks.publish import run_id
+from voltmetrics.sinks.publish import files, quote, run_id, show_as
 from voltmetrics.sources.extracts import live_readings_extract
 
 PROGRESS_SCHEMA = "attempt string, lower timestamp_ntz, upper timestamp_ntz"
@@ -64,6 +67,22 @@ def refresh_readings(spark: SparkSession, readings: DataFrame, root: str,
     return readings_table(spark, root, extract.schema)
 
 
+def show_readings_as(spark: SparkSession, name: str, root: str, columns: list[str]) -> DataFrame:
+    """Show the refreshed readings at ``root`` as table ``name``."""
+    show_as(spark, name, f"SELECT {', '.join(map(quote, columns))} FROM {files(f'{root}/data')} "
+                         f"WHERE attempt IN (SELECT attempt FROM {files(f'{root}/_progress')})")
+    return spark.table(name)
+
+
+def show_incidents_as(spark: SparkSession, name: str, root: str, columns: list[str]) -> DataFrame:
+    """Show the refreshed incident extract at ``root`` as table ``name``, month by month."""
+    manifest = files(f"{root}/_manifest")
+    current = f"SELECT start_month, gen FROM {manifest} WHERE run = (SELECT max(run) FROM {manifest})"
+    show_as(spark, name, f"SELECT {', '.join(map(quote, columns))} FROM {files(f'{root}/months')} m "
+                         f"LEFT SEMI JOIN ({current}) c ON m.start_month = c.start_month AND m.gen = c.gen")
+    return spark.table(name)
+
+
 def _fingerprints(extract: DataFrame) -> DataFrame:
     # A hash passes over nulls, so each column also says whether it is null.
     parts = [part for c in extract.columns for part in (F.col(c).isNull(), F.col(c))]

@@ -2,12 +2,11 @@
 
 On a catalog with transactional tables (Iceberg, Delta) ``createOrReplace`` is
 one atomic commit.  The built-in session catalog cannot replace a table that
-way, so there the result is first written in full to a new snapshot folder
-under the shared folder, and only then is the table pointed at it with one
-metadata operation; if the columns changed, the old table is renamed and a new
-one takes its name.  A run that stops midway leaves at most an unreferenced
-snapshot folder; readers keep seeing the previous table, and a rerun needs no
-cleanup.  Earlier snapshots are kept, as a lakehouse keeps old snapshots until
+way, so there the published name is a view of a snapshot: the result is first
+written in full to a new folder under the shared folder, and only then is the
+view pointed at it, in one catalog operation that also changes its columns.  A
+run that stops at any point leaves at most an unreferenced snapshot folder;
+readers see the previous result or the new one, and a rerun needs no cleanup.  Earlier snapshots are kept, as a lakehouse keeps old snapshots until
 they are expired by a separate maintenance job.
 """
 
@@ -45,6 +44,24 @@ def _replace_v2(df: DataFrame, name: str) -> bool:
         raise
 
 
+def files(folder: str) -> str:
+    """The Parquet files of ``folder``, as a table in a SQL statement."""
+    return f"parquet.`{folder.replace('`', '``')}`"
+
+
+def show_as(spark: SparkSession, name: str, query: str) -> None:
+    """Make ``name`` a view of ``query``, at once and whatever it was before.
+
+    A real table of that name, made by some other means, steps aside first and
+    is kept.  That happens once; only if a run stops right there is the name
+    missing until the next run.
+    """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        aside = f"{name}_until_{run_id()}".replace("-", "_")
+        spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(aside)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {query}")
+
+
 def publish_table(df: DataFrame, name: str, root: str | None = None,
                   use_v2: bool = True) -> str:
     """Replace table ``name`` with ``df``; a write error propagates and stops the job.
@@ -57,17 +74,7 @@ def publish_table(df: DataFrame, name: str, root: str | None = None,
     base = (root or f"{shared_dir(spark)}/published").rstrip("/")
     snapshot = f"{base}/{name.replace('.', '/')}/snapshot={run_id()}"
     df.write.mode("errorifexists").parquet(snapshot)
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=snapshot, source="parquet")
-    elif spark.table(name).dtypes == df.dtypes:
-        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{snapshot}'")
-        spark.catalog.refreshTable(name)
-    else:
-        # This catalog cannot change columns in place.  The old table steps aside
-        # and is kept, so that no data goes with it.
-        aside = f"{name}_until_{run_id()}".replace("-", "_")
-        spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(aside)}")
-        spark.catalog.createTable(name, path=snapshot, source="parquet")
+    show_as(spark, name, f"SELECT * FROM {files(snapshot)}")
     return snapshot
 
 
