@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from tests.conftest import assert_same_rows, duck_for, sf_dir
-from voltmetrics.plans import events
+from voltmetrics.plans import events, streams
 from voltmetrics.streaming import jobs
 
 
@@ -61,3 +61,27 @@ def test_late_alerts_stream_equals_batch(spark):
              FROM feeder_readings WHERE date_releve IS NOT NULL AND date_saisie >=
              CAST(date_trunc('month', date_releve) + INTERVAL 1 MONTH + INTERVAL 4 DAY AS TIMESTAMP)"""
     assert_same_rows(got, duck_for(sf_dir("sf0.01")), sql)
+
+
+def test_long_outages_raise_one_alert_each(spark):
+    alerts = _run_twice(lambda land, out: jobs.run_long_outage_alerts(spark, land, out, files_per_batch=1), "incidents")
+    assert_same_rows(alerts, duck_for(sf_dir("sf0.01")), streams.LONG_OUTAGE_ALERTS_SQL)
+
+
+def test_alerts_survive_late_rows_and_replayed_batches(spark, tmp_path):
+    def batch(*rows):
+        day = "TIMESTAMP_NTZ '2025-01-01 00:00:00'"
+        return spark.createDataFrame(rows, "nom_expl string, start int, lasts int").selectExpr(
+            "nom_expl", f"{day} + make_dt_interval(0, start) AS date_heure_debut",
+            f"{day} + make_dt_interval(0, start + lasts) AS date_heure_fin", "1D AS puissance_coupee")
+
+    def raised():
+        alerts = spark.read.parquet(f"{tmp_path}/alerts") if (tmp_path / "alerts").exists() else None
+        return sorted(r.nom_expl for r in alerts.collect()) if alerts else []
+
+    steps = [([("open", 0, None), ("short", 0, 6), ("long", 1, 7), ("undated", None, None)], []),
+             ([("other", 6, 1)], ["open"]), ([("late", -9, None)], ["late", "open"]), ([("end", 7, None)], ["late", "long", "open"])]
+    for number, (rows, expected) in enumerate(steps):
+        for _ in range(2):  # the same batch again, as after a stop before its commit
+            jobs.raise_due_alerts(batch(*rows), number, str(tmp_path))
+            assert raised() == expected

@@ -103,3 +103,7 @@ def first_of_month(value: dt.date) -> dt.date:
 def add_months(value: dt.date, months: int) -> dt.date:
     index = value.year * 12 + value.month - 1 + months
     return dt.date(index // 12, index % 12 + 1, 1)
+
+
+def days_in_month(value: dt.date) -> int:
+    return (add_months(value, 1) - first_of_month(value)).days

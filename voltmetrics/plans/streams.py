@@ -39,3 +39,18 @@ def stream_late_reading_alerts(spark: SparkSession, source_dir: str) -> DataFram
     """Readings flagged as they arrive after their month counted as closed."""
     return jobs.run_late_reading_alerts(
         spark, _feed(source_dir, "feeder_readings"), jobs.job_dir(spark, "late_reading_alerts", source_dir))
+
+
+def stream_long_outage_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One alert for each incident that has gone on for six hours, raised while incidents arrive."""
+    return jobs.run_long_outage_alerts(
+        spark, _feed(source_dir, "incidents"), jobs.job_dir(spark, "long_outage_alerts", source_dir))
+
+
+# A DuckDB statement of the same result over the whole table.
+LONG_OUTAGE_ALERTS_SQL = """
+WITH i AS (SELECT DISTINCT * FROM incidents WHERE date_heure_debut IS NOT NULL)
+SELECT nom_expl, date_heure_debut, date_heure_fin, puissance_coupee, date_heure_debut + INTERVAL 6 HOUR AS alert_at
+FROM i WHERE date_heure_debut + INTERVAL 6 HOUR <= (SELECT max(date_heure_debut) FROM i)
+  AND (date_heure_fin IS NULL OR date_heure_fin > date_heure_debut + INTERVAL 6 HOUR)
+"""

@@ -33,7 +33,7 @@ PROGRESS_SCHEMA = "attempt string, lower timestamp_ntz, upper timestamp_ntz"
 MANIFEST_SCHEMA = "start_month date, gen string, rows bigint, fingerprint decimal(38,0), run string"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as exc:
@@ -44,8 +44,8 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def readings_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Committed rows of the incrementally refreshed readings table."""
-    progress = _read_or_empty(spark, f"{root}/_progress", PROGRESS_SCHEMA).select("attempt")
-    data = _read_or_empty(spark, f"{root}/data", schema.simpleString()[len("struct<"):-1]
+    progress = read_or_empty(spark, f"{root}/_progress", PROGRESS_SCHEMA).select("attempt")
+    data = read_or_empty(spark, f"{root}/data", schema.simpleString()[len("struct<"):-1]
                           .replace(":", " ") + ", attempt string")
     return data.join(F.broadcast(progress), "attempt").select(*schema.fieldNames())
 
@@ -53,7 +53,7 @@ def readings_table(spark: SparkSession, root: str, schema: T.StructType) -> Data
 def refresh_readings(spark: SparkSession, readings: DataFrame, root: str,
                      first_year: int = 2025) -> DataFrame:
     """Add to the table at ``root`` the live-extract rows entered since the last run."""
-    progress = _read_or_empty(spark, f"{root}/_progress", PROGRESS_SCHEMA)
+    progress = read_or_empty(spark, f"{root}/_progress", PROGRESS_SCHEMA)
     done = progress.agg(F.max("upper")).first()[0]
     new = readings if done is None else readings.where(F.col("date_saisie") > F.lit(done))
     upper = new.agg(F.max("date_saisie")).first()[0]
@@ -93,7 +93,7 @@ def _fingerprints(extract: DataFrame) -> DataFrame:
 
 
 def current_manifest(spark: SparkSession, root: str) -> DataFrame:
-    manifest = _read_or_empty(spark, f"{root}/_manifest", MANIFEST_SCHEMA)
+    manifest = read_or_empty(spark, f"{root}/_manifest", MANIFEST_SCHEMA)
     last = manifest.agg(F.max("run")).first()[0]
     return manifest.where(F.col("run") == F.lit(last)) if last else manifest
 
@@ -102,7 +102,7 @@ def incident_table(spark: SparkSession, root: str, schema: T.StructType) -> Data
     """Rows of the current generation of every month."""
     manifest = current_manifest(spark, root).select("start_month", "gen")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    data = _read_or_empty(spark, f"{root}/months", f"{cols}, start_month date, gen string")
+    data = read_or_empty(spark, f"{root}/months", f"{cols}, start_month date, gen string")
     return data.join(F.broadcast(manifest), ["start_month", "gen"]).select(*schema.fieldNames())
 
 

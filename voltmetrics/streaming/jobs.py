@@ -17,6 +17,9 @@ batch.
   appends first sightings to a file sink, whose commit log gives exactly-once
   output.
 * Late-reading alerts are a stateless filter appended to a file sink.
+* Long-outage alerts wait until the feed's clock reaches them.  The incidents
+  still waiting after a batch are written with the clock in one small file,
+  which commits the batch: a replayed batch that has its file is left alone.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ from voltmetrics.functions import calendar as cal
 from voltmetrics.functions import durations as du
 from voltmetrics.operators.reports import entry_deadline
 from voltmetrics.session import shared_dir
+from voltmetrics.sinks.incremental import read_or_empty
+from voltmetrics.sinks.publish import run_id
 from voltmetrics.sources.extracts import nan_to_null
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -157,3 +162,51 @@ def run_late_reading_alerts(spark: SparkSession, folder: str, out_dir: str,
     return spark.read.schema(
         "libelle_depart string, date_releve timestamp_ntz, date_saisie timestamp_ntz, "
         "energie_livree double, days_late int").parquet(out)
+
+
+ALERT_AFTER = "INTERVAL 6 HOURS"
+ALERT_COLUMNS = ["nom_expl", "date_heure_debut", "date_heure_fin", "puissance_coupee", "alert_at"]
+ALERTS = ("nom_expl string, date_heure_debut timestamp_ntz, date_heure_fin timestamp_ntz, puissance_coupee double, "
+          "alert_at timestamp_ntz")
+WAITING = ("attempt string, clock timestamp_ntz, waiting array<struct<nom_expl: string, date_heure_debut: timestamp_ntz, "
+           "date_heure_fin: timestamp_ntz, puissance_coupee: double, alert_at: timestamp_ntz>>")
+
+
+def raise_due_alerts(incidents: DataFrame, batch_id: int, out: str) -> None:
+    """Add the alerts that fall due with this batch of new incidents, each seen once, to the table at ``out``.
+
+    The clock is the latest start that has arrived.  An incident is due once the
+    clock reaches its start plus six hours, if it has no end or a later one;
+    those not yet due wait.  They began within six hours of the clock, so they
+    are few, whatever the feed's size.
+    """
+    spark = incidents.sparkSession
+    if not read_or_empty(spark, f"{out}/waiting/batch={batch_id}", WAITING).isEmpty():
+        return
+    before = read_or_empty(spark, f"{out}/waiting/batch={batch_id - 1}", WAITING)
+    incidents.persist()
+    alert_at = F.col("date_heure_debut") + F.expr(ALERT_AFTER)
+    long = incidents.withColumn("alert_at", alert_at).select(ALERT_COLUMNS).where(
+        F.col("alert_at").isNotNull() & (F.col("date_heure_fin").isNull() | (F.col("date_heure_fin") > F.col("alert_at"))))
+    raised = long.unionByName(before.select(F.inline("waiting")))
+    starts = incidents.select(F.col("date_heure_debut").alias("clock")).unionByName(before.select("clock"))
+    latest, attempt = starts.agg(F.max("clock")).first()[0], run_id()
+    clock = F.lit(None).cast("timestamp_ntz") if latest is None else cal.ntz_literal(latest)
+    raised.where(F.col("alert_at") <= clock).write.parquet(f"{out}/alerts/attempt={attempt}")
+    rest = raised.where(F.col("alert_at") > clock).agg(F.collect_list(F.struct("*")).alias("waiting"))
+    rest.select(F.lit(attempt).alias("attempt"), clock.alias("clock"), "waiting").coalesce(1) \
+        .write.mode("append").parquet(f"{out}/waiting/batch={batch_id}")
+    incidents.unpersist()
+
+
+def run_long_outage_alerts(spark: SparkSession, folder: str, out_dir: str,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """One alert for each distinct incident that has gone on for six hours, whatever the batches and their order."""
+    feed = read_feed(spark, folder, "incidents", files_per_batch)
+    out = f"{out_dir}/table"
+    with state_on_disk(spark):
+        run_until_caught_up(feed.dropDuplicates().writeStream.outputMode("append").foreachBatch(
+            lambda batch, number: raise_due_alerts(batch, number, out)), f"{out_dir}/checkpoint")
+    committed = read_or_empty(spark, f"{out}/waiting", f"{WAITING}, batch bigint").select("attempt")
+    return read_or_empty(spark, f"{out}/alerts", f"{ALERTS}, attempt string").join(committed, "attempt", "left_semi") \
+        .drop("attempt")
