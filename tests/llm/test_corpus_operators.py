@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -74,7 +75,22 @@ def test_different_texts_with_one_id_are_judged_apart(spark):
     assert len(kept) == 5 and set(kept) == {(1, one), (2, two), (3, three), (3, "other words"), (None, one)}
 
 
-def test_no_close_print_is_missed(spark):
+@pytest.mark.parametrize("compared", [256, 2])
+def test_no_close_print_is_missed(spark, monkeypatch, compared):
+    if compared == 2:  # nearly all leaves are sorted into further trees, where every link is still found
+        monkeypatch.setattr(simhash, "COMPARED", compared)
+        near_links = simhash.near_links
+
+        def found_here(table, max_distance):
+            prints = np.array([r[0] for r in table.collect()], np.int64).view(np.uint64)
+            reached = list(simhash._reached(prints, simhash._cuts(64, max_distance)))
+            leaves, own, home = (np.concatenate(x) for x in zip(*[
+                (leaf, prints if near is None else prints[near], np.full(len(leaf), near is None)) for leaf, near in reached]))
+            links = [x.view(np.int64).tolist() for pair in simhash._links(leaves, own, home, max_distance, leaves % 3) for x in pair]
+            rows = [link for u, v in zip(links[::2], links[1::2]) for link in zip(u, v)]
+            return spark.createDataFrame(rows, near_links(table.limit(0), max_distance).schema)
+
+        monkeypatch.setattr(simhash, "near_links", found_here)
     rng = random.Random(3)
     base = [rng.getrandbits(64) for _ in range(300)]
     near = [p ^ sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4))) for p in base]
@@ -137,6 +153,21 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert kept.columns == docs.columns and kept.where("doc_id IN (900, 901)").count() == 0 and kept.count() >= 400
 
 
+def test_languages_are_learnt_from_whole_texts(spark):
+    rng = random.Random(2)
+    sounds = {"aa": ["the", "ing", "er", "ou", "th"], "bb": ["sch", "ung", "ein", "ver", "keit"]}
+    header = " ".join(f"header{i}" for i in range(150))  # the same opening for all, over 1,000 characters
+    rows = [(i, header + " ".join("".join(rng.choices(sounds[lang], k=3)) for _ in range(60)), lang, "s")
+            for i in range(200) for lang in [("aa", "bb")[i % 2]]]
+    learnt = language.fit_dictionaries(documents(spark, rows))
+    passages = {lang: {text[at:at + language.PASSAGE_CHARS] for _, text, own, _ in rows if own == lang
+                       for at in range(0, len(text), language.PASSAGE_CHARS)} for lang in sounds}
+    for lang, own in passages.items():  # every different passage once, as there is room for all
+        assert sorted(learnt[lang].decode().split("\n")) == sorted(own)
+    classifier = language.Classifier(learnt)
+    assert all(classifier.classify(text[len(header):])[0] == lang for _, text, lang, _ in rows)
+
+
 def test_quality_counts_and_guarantee(odd, spark):
     text = b"a b c d e x a b c d e\n# one\n# one\n\n\n"
     assert quality.measure(text) == (15, 19, 2, 3, 1, 10)
@@ -224,6 +255,36 @@ def test_personal_data_by_pattern_and_context(spark, odd):
     assert personal_data.mask_personal_data(odd).count() == odd.count()
 
 
+def _plain_base_spans(text):
+    """The fixed patterns as they read, without the shortcuts that keep them fast."""
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    def digits(value):
+        return re.sub("[^0-9]", "", value)
+
+    rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(part) <= 255 for part in v.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)]
+    return ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, pattern, passes in rules
+                    for m in re.finditer(pattern, text) if passes(m.group()))
+
+
+def test_base_spans_follow_the_patterns_in_any_text(spark):
+    # Made-up mixtures of what identifiers consist of, and one text of many identifiers.
+    rng = random.Random(6)
+    pieces = ["a@b.c", "@", ".", "10.0.0.1", "256.1", "4111 1111 1111 1111", "-", " ", "+1 (202) 555-0100", "+", "7", "42", "é", "\n", "x", "€😀"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 14))) for _ in range(3000)]
+    texts.append(" ".join(f"u{i}@host.example 10.0.{i % 300}.7" for i in range(3000)))
+    found = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select(
+        "id", personal_data.as_text(personal_data.base_spans(F.col("text")))).collect()
+    assert {i: spans for i, spans in found} == {i: _plain_base_spans(text) for i, text in enumerate(texts)}
+    masked = personal_data.mask_personal_data(documents(spark, [(1, texts[-1], "en", "s")])).first().text
+    assert masked == re.sub(r"10\.0\.(?:1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])\.7", "[ip]", re.sub(r"\S+@\S+", "[email]", texts[-1]))
+
+
 def test_identifiers_in_contact_lists_are_found_whole(spark):
     # Made-up contacts.
     seeds = [(i, f"office {i} you may call: +49 30 5550{i:03} today", "en", "s") for i in range(40)]

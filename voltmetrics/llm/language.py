@@ -1,7 +1,7 @@
 """Language identification by compression.
 
 A text compresses best after other text of its own language.  Each language has
-a zstandard raw-content dictionary cut from labelled documents; a text is
+a zstandard raw-content dictionary of passages from labelled documents; a text is
 compressed with every dictionary and belongs to the one that leaves the fewest
 bytes.  Where the two best are nearly even, the document is rejected.
 """
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from voltmetrics.llm.small_tables import if_small
 
-# Labelled documents looked at for each language, and the bytes of text its dictionary holds:
-# these bound what is fitted, and so what is broadcast, by the number of languages.
-SAMPLE_DOCS = 400
-DICTIONARY_BYTES = 200_000
+# About this many labelled documents of each language are looked at, whole, and this many of their
+# passages make up its dictionary: these bound what is fitted, and so what is broadcast.
+SAMPLE_DOCS = 1600
+PASSAGES, PASSAGE_CHARS = 400, 500
 # A text is compressed in pieces of this size, so that the dictionary counts to its end.
 PIECE_BYTES = 4096
 LEVEL = 6
@@ -32,22 +32,25 @@ UNKNOWN = "und"
 def fit_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, from ``labelled(doc_id, text, lang)``.
 
-    Rows without text or language are left out.  The sample of a language is
-    its ``SAMPLE_DOCS`` documents with the smallest hash of ``doc_id``: the same
-    in every run, and about ``SAMPLE_DOCS`` times the languages in size.
+    Rows without text or language are left out.  The sample of a language are
+    the documents whose hashed ``doc_id`` falls into a share that leaves about
+    ``SAMPLE_DOCS`` of them.  Their whole texts are cut into passages; the
+    dictionary joins the ``PASSAGES`` different ones with the smallest hashes, so
+    every part of every sampled text has the same chance, and repeated headers
+    or copies count once.  Every run gives the same.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    order = F.xxhash64(F.col("doc_id").cast("string"))
-    share = known.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(4.0 * SAMPLE_DOCS) / F.count(F.lit(1))).alias("share"))
-    # The share thins a language out before its rows are ranked, and still leaves far more than the sample.
-    likely = known.join(if_small(share), "lang").where((F.pmod(order, F.lit(1 << 30)) / float(1 << 30)) < F.col("share"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod(order, F.lit(1 << 30)), "doc_id"))
-    piece = F.substr("text", F.lit(1), F.lit(2 * DICTIONARY_BYTES // SAMPLE_DOCS))
-    rows = likely.select("lang", piece.alias("piece"), nth.alias("nth")).where(F.col("nth") <= SAMPLE_DOCS)
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 30)) / float(1 << 30)
+    share = known.groupBy("lang").agg((float(SAMPLE_DOCS) / F.count(F.lit(1))).alias("share"))
+    sample = known.join(if_small(share), "lang").where(place < F.col("share"))
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), F.lit(0))
+    passages = sample.select("lang", F.explode(cut).alias("passage")).distinct()
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
+    chosen = passages.withColumn("nth", nth).where(F.col("nth") <= PASSAGES).collect()
     texts: dict[str, list[bytes]] = {}
-    for lang, text, _ in sorted(rows.collect()):
-        texts.setdefault(lang, []).append(text.lower().encode())
-    return {lang: b"\n".join(parts)[:DICTIONARY_BYTES] for lang, parts in texts.items()}
+    for row in sorted(chosen, key=lambda row: row["nth"]):
+        texts.setdefault(row["lang"], []).append(row["passage"].lower().encode())
+    return {lang: b"\n".join(parts) for lang, parts in texts.items()}
 
 
 class Classifier:

@@ -28,6 +28,9 @@ IDENTIFIER = (rf"(?<!\S)(?:[+(]*+{_GROUP}(?:\x20(?:[/-]\x20)?\(?{_GROUP})*+\S*+"
               r"|[^\s0-9@]*+[0-9@]\S*+)")
 BYTE_NUMBER = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"
 
+# Matches are placed in groups of this many: adding to an array copies it, which over a whole
+# text would take quadratic time.
+GROUP = 512
 # Characters before an identifier in which its two context words are looked for.
 CONTEXT_CHARS = 60
 ROUNDS = 3
@@ -36,6 +39,12 @@ MIN_SUPPORT = 5
 MIN_SCORE = 0.8
 
 
+def _in_groups(items: Column) -> Column:
+    """An array cut into arrays of ``GROUP`` items; the last one may be shorter or empty."""
+    numbers = F.sequence(F.lit(0), F.floor(F.size(items) / GROUP).cast("int"))
+    return F.transform(numbers, lambda i: F.slice(items, i * GROUP + 1, F.lit(GROUP)))
+
+
 def _spans(text: Column, pattern: str, kind: int) -> Column:
     """All matches from left to right, as ``(kind, start, end, value, context)`` in code points."""
     gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -55,9 +64,33 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
     zero, empty = F.lit(0).cast("long"), F.lit("")
     first = F.struct(F.lit(kind).alias("kind"), zero.alias("start"), zero.alias("end"), empty.alias("value"),
                      empty.alias("context"))
-    # The last gap has no match after it.
-    return F.aggregate(F.filter(steps, lambda step: step["value"].isNotNull()), F.array(first), place,
-                       lambda spans: F.slice(spans, 2, F.size(spans)))
+
+    def add_group(groups: Column, group: Column) -> Column:
+        # Each group begins with the last match of the one before, which places its own.
+        last = F.element_at(F.element_at(groups, -1), -1)
+        return F.array_append(groups, F.aggregate(group, F.array(last), place))
+
+    def placed(matches: Column) -> Column:
+        return F.aggregate(_in_groups(matches), F.array(F.array(first)), add_group,
+                           lambda groups: F.flatten(F.transform(groups, lambda g: F.slice(g, F.lit(2), F.size(g)))))
+
+    # The last gap has no match after it.  As the variable of a lambda, the matches are found once only.
+    matches = F.filter(steps, lambda step: step["value"].isNotNull())
+    return F.element_at(F.transform(F.array(matches), placed), 1)
+
+
+def _apart_from(spans: Column, taken: Column) -> Column:
+    """Those of ``spans``, which come in order, that overlap none of ``taken``."""
+    def overlap(one: Column, start: Column, end: Column) -> Column:
+        return (one["start"] < end) & (start < one["end"])
+
+    def in_group(group: Column) -> Column:
+        # Each span is compared only with those within reach of its group.
+        near = F.filter(taken, lambda t: overlap(t, F.get(group, F.lit(0))["start"], F.get(group, F.size(group) - 1)["end"]))
+        return F.flatten(F.transform(F.array(near), lambda own: F.filter(
+            group, lambda s: ~F.exists(own, lambda t: overlap(t, s["start"], s["end"])))))
+
+    return F.flatten(F.transform(_in_groups(spans), in_group))
 
 
 def _digits(value: Column) -> Column:
@@ -131,8 +164,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
                        base_spans(text).alias("base"),
                        F.when(text.rlike("[0-9@]"), _spans(text, IDENTIFIER, -1)).alias("others")).checkpoint()
-    free = F.filter("others", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    rows = rows.withColumn("others", free)
+    rows = rows.withColumn("others", _apart_from(F.col("others"), F.col("base")))
     seeds = rows.select(F.explode("base").alias("s")).select(
         _context(F.col("s")).alias("context"), "s.value", "s.kind")
     others = rows.select("doc_id", "text_hash", F.explode("others").alias("s"))
@@ -182,15 +214,25 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     text, kinds = F.col("row.text"), F.array(*[F.lit(f"[{k}]") for k in KINDS])
 
-    def mask(done: Column, span: Column) -> Column:
-        before = F.substr(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)).cast("int"))
-        return F.when(span["start"] < done["at"], F.struct(
-            F.greatest(done["at"], span["end"].cast("int")).alias("at"), done["out"].alias("out"))) \
-            .otherwise(F.struct(span["end"].cast("int").alias("at"),
-                                F.concat(done["out"], before, F.get(kinds, span["kind"])).alias("out")))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("spans", start, mask, lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1)))
+    def mask_group(done: Column, group: Column) -> Column:
+        # The part of the text that the group reaches over, so that each step looks at little text.
+        end = F.greatest(done["at"], F.coalesce(F.array_max(F.transform(group, lambda s: s["end"])), done["at"]))
+        part, after = F.left(done["rest"], (end - done["at"]).cast("int")), F.substr(done["rest"], (end - done["at"] + 1).cast("int"))
+
+        def mask(inner: Column, span: Column) -> Column:
+            gap = F.substr(inner["part"], (inner["at"] - done["at"] + 1).cast("int"),
+                           F.greatest(span["start"] - inner["at"], F.lit(0)).cast("int"))
+            hidden = F.concat(inner["out"], gap, F.get(kinds, span["kind"]))
+            return F.struct(F.greatest(inner["at"], span["end"]).alias("at"), inner["part"].alias("part"),
+                            F.when(span["start"] < inner["at"], inner["out"]).otherwise(hidden).alias("out"))
+
+        start = F.struct(done["at"].alias("at"), part.alias("part"), F.lit("").alias("out"))
+        out = F.array_append(done["out"], F.aggregate(group, start, mask, lambda inner: inner["out"]))
+        return F.struct(end.alias("at"), after.alias("rest"), out.alias("out"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), text.alias("rest"), F.array().cast("array<string>").alias("out"))
+    masked = F.aggregate(_in_groups(F.col("spans")), start, mask_group,
+                         lambda done: F.concat(F.array_join(done["out"], ""), done["rest"]))
     changed = rows.join(found, same, "left").select(
         F.col("row").withField("text", F.when(F.col("spans").isNull(), text).otherwise(masked)).alias("row"))
     if "n_chars" in docs.columns:

@@ -7,13 +7,15 @@ every boundary.  Two steps make its triangle bounds sharp:
 - The fingerprint is cut into ``max_distance // 2 + 1`` bands.  Prints within
   ``max_distance`` bits then differ by at most one bit in some band, so each
   band has a tree of its own that is searched with radius 1.
-- Each level of a tree measures the distance to the vantage point on its own
-  few bits.  Distances over separate bits add up, so a search may leave its own
-  branch at one level only, and by one step only.
+- Each level of a tree measures the distance to the vantage point on a bit of
+  its own.  Distances over separate bits add up, so a search may leave its own
+  branch at one level only.
 
 The leaves are the shards.  Every print is stored in its home leaf of each band
-and also sent to the leaves whose boundary it overlaps; a leaf compares what it
-holds on all 64 bits.
+and also sent to the leaves whose boundary it overlaps.  A leaf compares what it
+holds on all 64 bits; if it holds many prints, it first sorts them in the same
+way into trees over the bits that its own band leaves out, so that comparisons
+grow far more slowly than the leaves.
 """
 
 from __future__ import annotations
@@ -32,9 +34,12 @@ from voltmetrics.session import shared_dir
 HASH_SEED = 42
 # The trees' vantage point.  Any value does as well as any other for prints that are spread out.
 VANTAGE_POINT = 0x5BD1E995A4093822
-SEGMENT_BITS = 2
-# Prints compared with each other in one go; larger leaves are cut into blocks of this size.
-BLOCK = 2048
+# Prints of a leaf that meet in one task; larger leaves are cut into blocks of this size.
+BLOCK = 1 << 17
+# Leaves with more prints are sorted into further trees before anything is compared.
+COMPARED = 256
+# Pairs of prints compared at once, which bounds memory.
+_PAIRS = 1 << 21
 # Hashes whose bits are counted at once, which bounds memory on very long texts.
 _CHUNK = 1 << 16
 
@@ -74,84 +79,129 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return rows.mapInArrow(prints, "doc_id long, text_hash long, print long")
 
 
-def _leaves(max_distance: int):
-    """The leaves that each print reaches in each band's tree; ``home`` is 1 for the leaf it belongs to.
+def _cuts(width: int, max_distance: int) -> list[int]:
+    """Where the bands of ``width`` bits begin and end: prints that are near differ by one bit at most in one of them."""
+    # Two at least, so that a band's bits number its leaves.
+    bands = max(2, max_distance // 2 + 1)
+    return [width * i // bands for i in range(bands + 1)]
+
 
-    A print visits only the neighbouring leaves further from the vantage point:
-    of two prints a bit apart, the nearer one visits the other's home.
+def _reached(prints: np.ndarray, cuts: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+    """The leaves that each print reaches: their numbers, and the places of the prints that visit (none: all, at home).
+
+    A leaf's band is its number modulo the bands.  A print visits only the
+    neighbouring leaves further from the vantage point: of two prints a bit
+    apart, the nearer one visits the other's home.
     """
-    bands = max_distance // 2 + 1
-    cuts = [64 * i // bands for i in range(bands + 1)]
+    apart, bands = prints ^ np.uint64(VANTAGE_POINT), len(cuts) - 1
+    for band, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        path = (apart >> np.uint64(low) & np.uint64((1 << high - low) - 1)).astype(np.int64)
+        home = band + bands * path
+        yield home, None
+        for level in range(high - low):
+            near = np.flatnonzero(path >> level & 1 == 0)
+            yield home[near] + (bands << level), near
+
 
+def _leaves(max_distance: int):
+    """The leaves that each print reaches in each band's tree; ``home`` is 1 for the leaf it belongs to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = batch.column(0).to_numpy()
-            apart = prints.view(np.uint64) ^ np.uint64(VANTAGE_POINT)
-            for band, (low, high) in enumerate(zip(cuts, cuts[1:])):
-                home, steps = np.full(len(prints), band, np.int64), []
-                for level, at in enumerate(range(low, high, SEGMENT_BITS)):
-                    width = min(SEGMENT_BITS, high - at)
-                    distance = np.bitwise_count(apart >> np.uint64(at) & np.uint64((1 << width) - 1)).astype(np.int64)
-                    step = bands * (SEGMENT_BITS + 1) ** level
-                    home += distance * step
-                    steps.append((distance < width, step))
-                reached = [(home, prints, 1)] + [(home[near] + step, prints[near], 0) for near, step in steps]
-                for leaf, own, is_home in reached:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(leaf), pa.array(own), pa.array(np.full(len(leaf), is_home))], ["leaf", "print", "home"])
+            for leaf, near in _reached(prints.view(np.uint64), _cuts(64, max_distance)):
+                own = prints if near is None else prints[near]
+                yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(own), pa.array(np.full(len(leaf), near is None, int))],
+                                                 ["leaf", "print", "home"])
 
     return run
 
 
-def _linked(prints: np.ndarray, home: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each print of one leaf that has a link, with the smallest print that its links lead to."""
-    own = prints[home]
-    near = np.bitwise_count(own[:, None] ^ prints[None, :]) <= max_distance
-    if near.sum() <= len(own):  # each print only meets itself
-        return prints[:0], prints[:0]
-    label, most = prints.copy(), np.iinfo(np.uint64).max
-    while True:
-        least = np.where(near, label[None, :], most).min(axis=1)
-        found = np.minimum(label, np.where(near, least[:, None], most).min(axis=0))
-        if (found == label).all():
-            break
-        label = found
-    moved = label != prints
-    return prints[moved], label[moved]
+def _forest(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every print of the links ``u``-``v`` but the smallest of each group, with that smallest one."""
+    prints, ends = np.unique(np.concatenate([u, v]), return_inverse=True)
+    a, b = ends[:len(u)], ends[len(u):]
+    label = np.arange(len(prints))
+    while (label[a] != label[b]).any():
+        least = np.minimum(label[a], label[b])
+        for end in (a, b):
+            np.minimum.at(label, label[end], least)
+            np.minimum.at(label, end, least)
+        label = label[label]
+    moved = label != np.arange(len(prints))
+    return prints[moved], prints[label[moved]]
+
+
+def _links(leaf: np.ndarray, prints: np.ndarray, home: np.ndarray, max_distance: int,
+           band: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links among the prints of each leaf: those at home are compared with all.
+
+    ``band`` says which bits the leaves come from; the prints of large leaves are
+    sorted by the others into further trees.  Without it all are compared here.
+    """
+    order = np.lexsort((~home, leaf))
+    leaf, prints, home = leaf[order], prints[order], home[order]
+    starts = np.flatnonzero(np.concatenate(([True], leaf[1:] != leaf[:-1])))
+    sizes = np.diff([*starts, len(leaf)])
+    hosts = np.add.reduceat(home.astype(np.int64), starts)
+    if band is not None and (sizes > COMPARED).any():
+        band, number, cuts = band[order], np.repeat(np.arange(len(starts)), sizes), _cuts(64, max_distance)
+        for one, (low, high) in enumerate(zip(cuts, cuts[1:])):
+            own = np.flatnonzero(np.repeat(sizes > COMPARED, sizes) & (band == one))
+            if not len(own):
+                continue
+            # Turned so that the band's own bits come last, where the further trees don't look.
+            turned = prints[own] >> np.uint64(high % 64) | prints[own] << np.uint64(-high % 64) if high % 64 else prints[own]
+            reached = [(number[own][slice(None) if near is None else near] << 32 | further,
+                        prints[own][slice(None) if near is None else near], np.full(len(further), near is None))
+                       for further, near in _reached(turned, _cuts(64 - high + low, max_distance))]
+            yield from _links(*(np.concatenate([r[i] for r in reached]) for i in range(3)), max_distance, None)
+        hosts = np.where(sizes > COMPARED, 0, hosts)
+    # Each print meets those at home in its leaf, which come first there.
+    partners, first = np.repeat(np.where(sizes > 1, hosts, 0), sizes), np.repeat(starts, sizes)
+    ends = np.cumsum(partners)
+    at = 0
+    while at < len(prints):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _PAIRS, side="right")))
+        count = partners[at:to]
+        one = np.repeat(np.arange(at, to), count)
+        other = np.arange(len(one)) - np.repeat(np.cumsum(count) - count, count) + first[one]
+        a, b = prints[one], prints[other]
+        near = (np.bitwise_count(a ^ b) <= max_distance) & (a != b)
+        if near.any():
+            yield _forest(a[near], b[near])
+        at = to
 
 
 def _search(max_distance: int):
     """Compare the prints of each leaf block; the rows of a block follow each other."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+    bands = len(_cuts(64, max_distance)) - 1
 
-        def blocks(table: np.ndarray) -> pa.RecordBatch:
-            edges = np.flatnonzero((table[1:, :2] != table[:-1, :2]).any(axis=1)) + 1
-            out = []
-            for part in np.split(table, edges):
-                if len(part) > 1:
-                    out.append(_linked(part[:, 2].view(np.uint64), part[:, 3] == 1, max_distance))
-            u, v = (np.concatenate([x[i] for x in out] or [np.empty(0, np.uint64)]) for i in (0, 1))
-            return pa.RecordBatch.from_arrays([pa.array(u.view(np.int64)), pa.array(v.view(np.int64))], ["u", "v"])
+    def found(table: np.ndarray) -> pa.RecordBatch:
+        changes = (table[1:, :2] != table[:-1, :2]).any(axis=1)
+        block = np.concatenate(([0], np.cumsum(changes)))
+        prints = np.ascontiguousarray(table[:, 2]).view(np.uint64)
+        links = list(_links(block, prints, table[:, 3] == 1, max_distance, table[:, 0] % bands))
+        u, v = (np.concatenate([np.empty(0, np.uint64), *[link[i] for link in links]]) for i in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(u.view(np.int64)), pa.array(v.view(np.int64))], ["u", "v"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
             if not batch.num_rows:
                 continue
             rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-            if held and (held[0][0, :2] != rows[-1, :2]).any():
-                rows = np.concatenate([*held, rows])
-                held = []
-            elif held:
+            # The last block of a batch may go on in the next one.
+            last = np.flatnonzero((rows[:, :2] != rows[-1, :2]).any(axis=1))
+            if len(last):
+                yield found(np.concatenate([*held, rows[:last[-1] + 1]]))
+                held = [rows[last[-1] + 1:]]
+            elif held and (held[0][0, :2] != rows[0, :2]).any():
+                yield found(np.concatenate(held))
+                held = [rows]
+            else:
                 held.append(rows)
-                continue
-            # The last block may go on in the next batch.
-            last = len(rows) - np.argmin((rows[::-1, :2] == rows[-1, :2]).all(axis=1)) \
-                if (rows[0, :2] != rows[-1, :2]).any() else 0
-            if last:
-                yield blocks(rows[:last])
-            held = [rows[last:]]
         if held:
-            yield blocks(np.concatenate(held))
+            yield found(np.concatenate(held))
 
     return run
 
