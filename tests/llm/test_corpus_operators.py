@@ -185,6 +185,21 @@ def test_quality_counts_and_guarantee(odd, spark):
     assert quality.quality_verdicts(odd, labels).count() == odd.count()
 
 
+def test_cutoffs_are_rarely_unsafe():
+    # Good documents rejected slightly too often by the second choice: it may pass in one run of twenty at most.
+    rng = np.random.default_rng(8)
+    chosen = [quality.strictest_safe([0, int(n)], 2000, 0.01, 0.05) for n in rng.binomial(2000, 0.0101, 4000)]
+    assert chosen.count(1) <= 0.05 * 4000 and chosen.count(0) == 4000 - chosen.count(1)
+    assert quality.strictest_safe([0], 100, 0.01, 0.05) is None
+
+
+def test_copies_of_a_good_text_are_one_trial(spark):
+    text = " ".join(f"w{j}" for j in range(120))
+    docs = documents(spark, [(i, text, "en", "s") for i in range(900)] + [(1000, text.replace(" ", "# "), "en", "s")])
+    labels = spark.createDataFrame([(i, 1) for i in range(900)], "doc_id long, quality int")
+    assert quality.quality_verdicts(docs, labels).where("kept").count() == 901  # one text proves nothing
+
+
 def test_mix_meets_every_target(spark, odd):
     docs = documents(spark, [(i, "w " * (i % 17 + 1), "en", "big" if i % 3 else f"s{i % 9}") for i in range(900)]
                      + [(1000, None, "en", None), (1001, "one two", "en", None)])
@@ -235,6 +250,13 @@ def test_multiset_prints_add_up(spark, odd):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_rows_without_an_id_are_followed_by_themselves(spark):
+    docs = documents(spark, [(None, "ab", "en", "s"), (None, "cdef", "en", "s"), (2, "xy", "en", "s"), (1, "uv", "en", "s")])
+    found = {r.doc_id or r.n_chars * 100: r.edited_sha256 for r in multiset_prints.edit_likeness(docs).collect()}
+    edited = {1: "ux", 2: "xu", 200: "aa", 400: "cdcd"}
+    assert found == {i: hashlib.sha256(text.encode()).hexdigest() for i, text in edited.items()}
+
+
 def test_personal_data_by_pattern_and_context(spark, odd):
     # Made-up identifiers.
     text = "€ a@b.example, x 10.0.0.255 by 4111 1111 1111 1111 or +1 (202) 555-0100, 300.1.1.1 or 4111111111111112 _x@y"

@@ -73,16 +73,17 @@ def _range_of(value: Column, bounds: list[int], first: int = 0) -> Column:
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next``, a struct of ``columns`` of the row with the next higher ``doc_id``; the last gets the first's.
 
+    Rows without a ``doc_id`` have no place in that order and are followed by themselves.
     The ids are cut into as many ranges as the session has shuffle partitions.
     Each range is sorted on its own, and the first row of the next one is sent
     along, so texts are shuffled once and no task sees them all.
     """
-    spark = docs.sparkSession
+    lone, docs, spark = docs.where("doc_id IS NULL"), docs.where("doc_id IS NOT NULL"), docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / parts for i in range(1, parts)] or [0.5]
     bounds = sorted(set(docs.select(F.percentile_approx("doc_id", shares)).first()[0] or []))
     place = _range_of(F.col("doc_id"), bounds)
-    firsts = docs.where("doc_id IS NOT NULL").groupBy(place.alias("part")).agg(F.min("doc_id")).sort("part").collect()
+    firsts = docs.groupBy(place.alias("part")).agg(F.min("doc_id")).sort("part").collect()
     # One row per range: the range before it, where its first row is needed too.
     sent = [(first, firsts[i - 1][0], i == 0) for i, (_, first) in enumerate(firsts)]
     ghosts = F.broadcast(spark.createDataFrame(sent, "first_id long, before int, wraps boolean"))
@@ -92,7 +93,8 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     placed = docs.join(ghosts, F.col("doc_id") == F.col("first_id"), "left") \
         .select(*docs.columns, F.explode(F.array_compact(F.array(here, there))).alias("at"))
     order = Window.partitionBy("at.part").orderBy("at.wraps", "doc_id", "at.ghost")
-    return placed.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("NOT at.ghost").drop("at")
+    followed = placed.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("NOT at.ghost").drop("at")
+    return followed.unionByName(lone.withColumn("next", F.struct(*columns)))
 
 
 def edit_likeness(docs: DataFrame) -> DataFrame:

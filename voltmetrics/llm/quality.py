@@ -1,10 +1,15 @@
 """Quality rules whose cutoffs are chosen with a guarantee on good documents.
 
-Each rule rejects documents on which one measure of the text is too high.  Its
-cutoff comes from labelled documents, separately in each stratum: the strictest
-one for which an exact binomial test shows that the rule rejects at most
-``max_false_rejection`` of the good documents.  The error level is divided
-among all tests made, so the guarantee holds for all cutoffs together.
+Each rule rejects documents on which one measure of the text is too high.  The
+cutoffs come from labelled documents, separately in each stratum.  One half of
+the good ones shows how strict each rule may be; the other half decides with
+exact binomial tests how far all rules together are relaxed from there, so that
+they reject at most ``max_false_rejection`` of the good documents between them.
+
+The tests go from the loosest cutoffs to the strictest and end at the first that
+fails, which needs no correction for their number; the error level is divided
+among the strata.  The guarantee thus holds for the verdict, in all strata at
+once.
 """
 
 from __future__ import annotations
@@ -61,15 +66,15 @@ def measure(text: bytes | None) -> tuple[int, ...]:
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``COUNTS`` of every whole text; a null text has no words."""
+    """``doc_id``, ``text_hash`` and ``COUNTS`` of every whole text; a null text has no words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [measure(t.as_py()) for t in batch.column(1)]
+            rows = [measure(t.as_py()) for t in batch.column(2)]
             columns = [pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * len(COUNTS)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *COUNTS])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["doc_id", "text_hash", *COUNTS])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS))
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary")).mapInArrow(
+        run, "doc_id long, text_hash long, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
 def _measures() -> dict[str, Column]:
@@ -90,25 +95,52 @@ def binomial_tail(rejected: int, good: int, share: float) -> float:
     return min(1.0, math.exp(top) * math.fsum(math.exp(x - top) for x in logs))
 
 
+def strictest_safe(rejected: list[int], good: int, max_false_rejection: float, error_level: float) -> int | None:
+    """The last of the choices, from loosest to strictest, up to which every test passes; none if the first fails.
+
+    ``rejected`` says how many of ``good`` documents each choice rejects.
+    """
+    safe = None
+    for choice, count in enumerate(rejected):
+        # Beyond the allowed share the test cannot pass, and its sum would be long.
+        if count > max_false_rejection * good or binomial_tail(count, good, max_false_rejection) > error_level:
+            break
+        safe = choice
+    return safe
+
+
 def choose_cutoffs(labelled: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION,
                    error_level: float = ERROR_LEVEL) -> dict[tuple[int, str], float]:
-    """The cutoff of each ``(stratum, rule)``; a rule that no cutoff makes safe enough is absent.
+    """The cutoff of each ``(stratum, rule)``; strata in which no choice is safe are absent.
 
-    ``labelled`` has the counts of good documents.  Only their number above
-    each cutoff is collected: one row per stratum.
+    ``labelled`` has the counts of good documents, each different text once.
+    Only their number above the cutoffs is collected: one row per stratum.
     """
+    measures, strata = _measures(), len(STRATUM_WORDS) + 1
+    rows, tests = labelled.withColumn("stratum", _stratum()), F.pmod("text_hash", F.lit(2)) == 1
     over = {(rule, cut): F.sum((value > cut).cast("long")).alias(f"{rule}_{i}")
-            for rule, value in _measures().items() for i, cut in enumerate(CUTOFFS[rule])}
-    rows = labelled.groupBy(_stratum().alias("stratum")).agg(F.count(F.lit(1)).alias("good"), *over.values()).collect()
-    tests = (len(STRATUM_WORDS) + 1) * len(over)
-    chosen: dict[tuple[int, str], float] = {}
-    for row in rows:
+            for rule, value in measures.items() for i, cut in enumerate(CUTOFFS[rule])}
+    # The strictest cutoffs at which no rule takes more than its part of what may be rejected.
+    start: dict[int, dict[str, int]] = {}
+    for row in rows.where(~tests).groupBy("stratum").agg(F.count(F.lit(1)).alias("good"), *over.values()).collect():
         for (rule, cut), rejected in zip(over, row[2:]):
-            # Beyond the allowed share the test cannot pass, and its sum would be long.
-            safe = rejected <= max_false_rejection * row["good"] and \
-                binomial_tail(rejected, row["good"], max_false_rejection) <= error_level / tests
-            if safe:
-                chosen.setdefault((row["stratum"], rule), cut)
+            if rejected <= max_false_rejection / len(measures) * row["good"]:
+                start.setdefault(row["stratum"], {}).setdefault(rule, CUTOFFS[rule].index(cut))
+    steps = range(max(map(len, CUTOFFS.values())) - 1, -1, -1)
+    choices = {(stratum, step): {rule: CUTOFFS[rule][min(first + step, len(CUTOFFS[rule]) - 1)] for rule, first in own.items()}
+               for stratum, own in start.items() for step in steps}
+    if not choices:
+        return {}
+
+    def rejected(step: int) -> Column:
+        return F.sum(sum((((F.col("stratum") == stratum) & (measures[rule] > cut)).cast("int") for (stratum, own), cuts in
+                          choices.items() if own == step for rule, cut in cuts.items()), F.lit(0)).cast("boolean").cast("long"))
+
+    chosen: dict[tuple[int, str], float] = {}
+    for row in rows.where(tests).groupBy("stratum").agg(F.count(F.lit(1)), *map(rejected, steps)).collect():
+        safe = strictest_safe(list(row[2:]), row[1], max_false_rejection, error_level / strata)
+        if safe is not None:
+            chosen |= {(row[0], rule): cut for rule, cut in choices.get((row[0], steps[safe]), {}).items()}
     return chosen
 
 
@@ -133,4 +165,6 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     # Texts are read once and never shuffled: the labels meet the counts.
     counts = text_counts(docs).checkpoint()
     good = labels.where("quality = 1").select("doc_id").distinct()
-    return judge(counts, choose_cutoffs(counts.join(good, "doc_id", "left_semi")))
+    # Copies of a text are one trial, not many.
+    known = counts.join(good, "doc_id", "left_semi").dropDuplicates(["text_hash"])
+    return judge(counts.drop("text_hash"), choose_cutoffs(known))
