@@ -52,3 +52,12 @@ def test_works_end_before_an_incident_that_begins_at_their_end(spark):
                       _outage(_at(1, 12), None, 3.0), _outage(_at(1, 9), None, 4.0, "f"))
     found = overlaps.incidents_during_works(incidents, works).sort("date_heure_debut").collect()
     assert [(r.puissance_coupee, r.works_open, r.works_start) for r in found] == [(1.0, 2, _at(1, 9)), (2.0, 1, _at(1, 8))]
+
+
+def test_works_of_any_length_are_open_until_they_end(spark):
+    ends = [_at(1, 9), _at(3, 8), dt.datetime(2024, 5, 1), dt.datetime(2024, 7, 1), dt.datetime(9999, 12, 31)]
+    works = _rows(spark, schemas.MANOEUVRES, *[_outage(_at(1, 8), end, None) for end in ends])
+    starts = [_at(1, 8, 30), _at(1, 9), _at(3, 7, 59), _at(3, 8), dt.datetime(2024, 4, 30, 23), dt.datetime(2024, 5, 1),
+              dt.datetime(2024, 6, 30), dt.datetime(2024, 7, 1), dt.datetime(2030, 1, 1)]
+    found = overlaps.incidents_during_works(_rows(spark, schemas.INCIDENTS, *[_outage(at, None, 1.0) for at in starts]), works)
+    assert [r.works_open for r in found.sort("date_heure_debut").collect()] == [5, 4, 4, 3, 3, 2, 2, 1, 1]
