@@ -360,6 +360,52 @@ def test_each_licence_has_its_own_name(text, names):
     assert [name for name, *_ in licenses.Scanner(licenses.default_templates()).scan(text)] == names
 
 
+@pytest.mark.parametrize("size", [1, 2, 4, 5, 9, 10, 14, 26, 60, 99, 150, 700])
+def test_no_wording_with_enough_words_is_missed(size):
+    rng = random.Random(size)
+    words = ["".join(rng.choices("bcdfgh", k=5)) for _ in range(size)]
+    scanner = licenses.Scanner([("wording", " ".join(words)), ("other", "tick tack toe")])
+    may_miss = size - math.ceil(0.8 * size)
+    # Evenly spread changes leave the shortest runs of words.
+    for lost in [range(2, size, 5)[:may_miss], range(size - 3, 0, -5)[:may_miss], []]:
+        damaged = [rng.choice([[], ["other"]]) if at in lost else [word] for at, word in enumerate(words)]
+        wanted = " ".join(word for part in damaged for word in part)
+        (name, coverage, start, end), = scanner.scan(f"before it, {wanted} after")
+        assert (name, coverage) == ("wording", (size - len(lost)) / size)
+        assert (start, end) == (11, 11 + len(wanted))
+
+
+@pytest.mark.parametrize("size", [5, 10, 14, 26, 99, 700])
+def test_any_sufficient_match_has_the_fingerprints_asked_for(size):
+    rng = random.Random(size)
+    template = licenses.Template("wording", " ".join(str(at) for at in range(size)))
+    prints = template.fingerprints(Counter())
+    for _ in range(200):
+        lost = set(rng.sample(range(size), template.may_miss))
+        assert sum(lost.isdisjoint(range(at, at + template.shingle)) for at in prints) >= template.least
+
+
+def test_whole_licence_texts_give_one_match(tmp_path):
+    # Two made-up licences that share two thirds of their sentences and name other licences.
+    rng = random.Random(8)
+    common = [" ".join("".join(rng.choices("aeimnrst", k=4)) for _ in range(12)) for _ in range(60)]
+    own = {name: [" ".join("".join(rng.choices("oulkpd", k=4)) for _ in range(12)) for _ in range(30)]
+           for name in ("Moon-1", "Moon-2")}
+    notice = "This file may also be used under the terms of the GNU General Public License, version 2"
+    texts = {name: ".\n".join([*common[:30], *mine[:15], notice, *mine[15:], *common[30:]]) for name, mine in own.items()}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    (tmp_path / "Moon").write_text(texts["Moon-2"])
+    known = licenses.license_texts(str(tmp_path))
+    assert sorted(name for name, _ in known) == ["Moon-1.0", "Moon-2.0"]
+    scanner = licenses.Scanner([*licenses.default_templates(), *known])
+    for name, text in texts.items():
+        assert scanner.scan(f"Title\n{text}.") == [(f"{name}.0", 1.0, 6, 6 + len(text))]
+    both = f"{texts['Moon-2']} and {texts['Moon-1']}. Released under the MIT License"
+    assert [name for name, *_ in scanner.scan(both)] == ["Moon-2.0", "Moon-1.0", "MIT"]
+    assert licenses.license_texts(str(tmp_path / "missing")) == []
+
+
 def test_likeness_scores_prefer_the_target(spark, odd):
     docs = documents(spark, [(i, ("abc cab bca " if i % 4 == 0 else "xyz zzy yxx ") * 20, "en", "s") for i in range(80)]
                      + [(90, None, "en", "s")])

@@ -1,18 +1,25 @@
 """Find licence texts in documents.
 
-Each template is indexed by words that no sufficient match can lack.  Where a
-document has one of them, and enough of the template's other words nearby, the
-two are aligned word by word in both directions from there, within a band, so
-that changed, missing and added words are tolerated and the span is known.
+Templates are short notices and whole licence texts.  An inverted index holds
+their winnowed fingerprints: the rarest shingle of words in every window.  A
+document that has enough of a template's fingerprints in about their places is
+aligned with it word by word, within a band, from one of them in both
+directions, so that changed, missing and added words are tolerated and the
+covered share and the span are known.
+
+Shingle and window follow from the length of the template.  If a match lacks
+or changes no more words than ``MIN_COVERAGE`` allows, its unbroken runs of
+words hold a number of fingerprints that can be told beforehand.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,9 +27,11 @@ from pyspark.sql import functions as F
 
 from voltmetrics.llm.license_wordings import wordings
 
-# How many words the alignment may drift from the diagonal, and the least share of a template to report.
+# How many words the alignment may skip at one place, and the least share of a template to report.
 BAND = 8
 MIN_COVERAGE = 0.8
+# Templates from this length on differ from each other in many words, shorter ones perhaps only in a name or number.
+WHOLE_WORDS = 100
 
 # The most usual notices: identifier and wording.  ``license_wordings`` has the others.
 NOTICES = {
@@ -54,70 +63,117 @@ class Template:
 
     def __init__(self, name: str, text: str):
         self.name, self.words = name, _WORD.findall(text.lower())
-        self.distinct = frozenset(self.words)
-        self.naming = self.distinct & NAMING
-        self.numbers = Counter(filter(_is_number, self.words))
+        size, self.distinct = len(self.words), frozenset(self.words)
+        self.whole = size >= WHOLE_WORDS
+        self.count = 0  # of fingerprints in the index
+        self.naming = frozenset() if self.whole else self.distinct & NAMING
+        self.numbers = Counter() if self.whole else Counter(filter(_is_number, self.words))
         self.needed = self.naming | self.numbers.keys()
-        self.may_miss = len(self.words) - math.ceil(MIN_COVERAGE * len(self.words))
-
-    def anchors(self) -> list[int]:
-        """Positions of which every sufficient match has at least one."""
-        if self.needed:
-            sure = max(self.needed, key=lambda w: (not w.isdigit(), len(w), w))
-            return [at for at, word in enumerate(self.words) if word == sure]
-        return sorted(range(len(self.words)), key=lambda at: (-len(self.words[at]), at))[:self.may_miss + 1]
+        self.may_miss = size - math.ceil(MIN_COVERAGE * size)
+        self.slack = BAND + self.may_miss
+        # The missing words leave at most so many runs, of which one is at least this long.
+        runs = self.may_miss + 1
+        run = math.ceil((size - self.may_miss) / runs)
+        self.shingle = max(min(run, 2), run - 1)
+        self.window = run - self.shingle + 1
+        # A run holds a fingerprint for each full window of shingles in it.
+        self.least = max(1, math.ceil((size - self.may_miss - (run - 1) * runs) / self.window))
+
+    def fingerprints(self, shared: Counter[tuple[str, ...]]) -> set[int]:
+        """Positions of the winnowed shingles; of each window, the one that fewest templates share."""
+        rank = [(shared[shingle], shingle) for shingle in _shingles(self.words, self.shingle)]
+        return {min(range(at, at + self.window), key=rank.__getitem__) for at in range(len(rank) - self.window + 1)}
+
+    def align(self, words: list[str], at: int, own: int) -> tuple[int, int, int]:
+        """``(matched, first, last)`` of the alignment in which word ``at`` is the template's word ``own``."""
+        size, start = len(self.words), at - own
+        if start >= 0 and words[start:start + size] == self.words:
+            return size, start, start + size - 1
+        near = self.distinct.intersection(words[max(0, start - self.slack):start + size + self.slack])
+        if len(near) < len(self.distinct) - self.may_miss or not self.needed <= near:
+            return 0, at, at
+        before, back = _extend(self.words[:own][::-1], words[max(0, start - self.slack):at][::-1], self.may_miss)
+        after, ahead = _extend(self.words[own + 1:], words[at + 1:start + size + self.slack], self.may_miss)
+        return before + 1 + after, at - back, at + ahead
 
-    def align(self, words: list[str], at: int, own: int) -> tuple[int, float, int, int] | None:
-        """``(rank, coverage, first, last)`` of the match in which word ``at`` is the template's word ``own``.
+    def matches(self, words: list[str], hits: list[tuple[int, int]]) -> Iterator[tuple[int, float, int, int]]:
+        """``(rank, coverage, first, last)`` of each match, given where in both the fingerprints are.
 
         The rank is the number of matched words less those missing and added.
         """
-        size, start = len(self.words), at - own
-        if start >= 0 and words[start:start + size] == self.words:
-            return size, 1.0, start, start + size - 1
-        near = self.distinct.intersection(words[max(0, start - BAND):start + size + BAND])
-        if len(near) < len(self.distinct) - self.may_miss or not self.needed <= near:
-            return None
-        before, back = _extend(self.words[:own][::-1], words[max(0, start - BAND):at][::-1])
-        after, ahead = _extend(self.words[own + 1:], words[at + 1:start + size + BAND])
-        matched, first, last = before + 1 + after, at - back, at + ahead
-        span = words[first:last + 1]
-        if matched < size - self.may_miss or NAMING.intersection(span) != self.naming \
-                or self.numbers - Counter(filter(_is_number, span)):
-            return None
-        return 3 * matched - len(span) - size, matched / size, first, last
-
-
-def _extend(template: list[str], words: list[str]) -> tuple[int, int]:
+        starts = sorted(at - own for at, own in hits)
+        support, tried, ranges = Counter(starts), set(), []
+        # The start that most fingerprints agree on comes first.
+        for at, own in sorted(hits, key=lambda hit: (-support[hit[0] - hit[1]], hit)):
+            start = at - own
+            close = bisect_right(starts, start + self.slack) - bisect_left(starts, start - self.slack)
+            if close < self.least or start in tried or any(first <= at <= last for first, last in ranges):
+                continue
+            matched, first, last = self.align(words, at, own)
+            if self.whole:
+                ranges.append((first, last))
+            else:
+                tried.add(start)
+            if matched < len(self.words) - self.may_miss:
+                continue
+            span = words[first:last + 1]
+            if self.whole or NAMING.intersection(span) == self.naming \
+                    and not self.numbers - Counter(filter(_is_number, span)):
+                yield 3 * matched - len(span) - len(self.words), matched / len(self.words), first, last
+
+
+def _shingles(words: list[str], size: int) -> Iterator[tuple[str, ...]]:
+    return zip(*(words[at:] for at in range(size)))
+
+
+def _extend(template: list[str], words: list[str], may_miss: int) -> tuple[int, int]:
     """How many words match in the best alignment from the start of both, and how many words it reaches over.
 
-    Cells hold ``(matches - skipped words, matches, -reach)``.
+    Cells hold ``(twice the matches - skipped words, matches, -reach)``.  The band follows
+    the best alignment so far, and ends where more than ``may_miss`` words are missing.
     """
     none = (-len(template) - len(words) - BAND, 0, 0)
     above = {j: (-j, 0, 0) for j in range(min(len(words), BAND) + 1)}
-    best = (0, 0, 0)
+    best, drift = (0, 0, 0), 0
     for i, wanted in enumerate(template, 1):
         row: dict[int, tuple[int, int, int]] = {}
-        for j in range(max(0, i - BAND), min(len(words), i + BAND) + 1):
+        most = 0
+        for j in range(max(0, i + drift - BAND), min(len(words), i + drift + BAND) + 1):
             skipped = max(above.get(j, none), row.get(j - 1, none))
             cell = (skipped[0] - 1, *skipped[1:])
             if j and words[j - 1] == wanted:
                 before = above.get(j - 1, none)
-                cell = max(cell, (before[0] + 1, before[1] + 1, -j))
+                cell = max(cell, (before[0] + 2, before[1] + 1, -j))
             row[j] = cell
-            best = max(best, cell)
+            most = max(most, cell[1])
+        if not row or i - most > may_miss:
+            break
+        top = max(row, key=row.__getitem__)
+        if row[top] > best:
+            best, drift = row[top], top - i
         above = row
     return best[1], -best[2]
 
 
+def _is_free(kept: list[tuple[int, int, str, float]], first: int, last: int) -> bool:
+    """Whether no match in the sorted list ``kept`` has one of the words from ``first`` to ``last``."""
+    at = bisect_right(kept, (last + 1,))
+    return at == 0 or kept[at - 1][1] < first
+
+
 class Scanner:
     """The inverted index of a set of templates, given as ``(name, wording)``."""
 
     def __init__(self, templates: Iterable[tuple[str, str]]):
-        self.index: dict[str, list[tuple[Template, int]]] = {}
-        for template in (Template(*t) for t in templates):
-            for at in template.anchors():
-                self.index.setdefault(template.words[at], []).append((template, at))
+        known = [template for template in (Template(*t) for t in templates) if template.words]
+        shared = Counter(shingle for t in known for shingle in set(_shingles(t.words, t.shingle)))
+        # By shingle length, then by shingle.
+        self.index: dict[int, dict[tuple[str, ...], list[tuple[Template, int]]]] = {}
+        for template in known:
+            index, places = self.index.setdefault(template.shingle, {}), sorted(template.fingerprints(shared))
+            template.count = len(places)
+            for own in places:
+                index.setdefault(tuple(template.words[own:own + template.shingle]), []).append((template, own))
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """``(template, coverage, start, end)`` of each match, in code points with the end exclusive.
@@ -126,15 +182,31 @@ class Scanner:
         """
         # Lower case only now, since some other letters become ASCII ones with it.
         words = " ".join(_WORD.findall(text or "")).lower().split()
-        found = {(match, template.name) for at, word in enumerate(words) if word in self.index
-                 for template, own in self.index[word] if (match := template.align(words, at, own))}
-        if not found:
+        hits: dict[Template, list[tuple[int, int]]] = {}
+        for size, index in self.index.items():
+            for at, shingle in enumerate(_shingles(words, size)):
+                if shingle in index:
+                    for template, own in index[shingle]:
+                        hits.setdefault(template, []).append((at, own))
+        if not hits:
             return []
+        present = frozenset(words)
+        able = [t for t, places in hits.items() if len(places) >= t.least and t.needed <= present]
         kept: list[tuple[int, int, str, float]] = []
-        for (_, coverage, first, last), name in sorted(found, key=lambda f: (-f[0][0], -f[0][1], f[0][2], f[1])):
-            at = bisect_left(kept, (first,))
-            if (at == 0 or kept[at - 1][1] < first) and (at == len(kept) or last < kept[at][0]):
-                insort(kept, (first, last, name, coverage))
+
+        def keep(templates: list[Template]) -> None:
+            found = {(match, template.name) for template in templates
+                     for match in template.matches(words, [hit for hit in hits[template] if _is_free(kept, hit[0], hit[0])])}
+            for (_, coverage, first, last), name in sorted(found, key=lambda f: (-f[0][0], -f[0][1], f[0][2], f[1])):
+                if _is_free(kept, first, last):
+                    insort(kept, (first, last, name, coverage))
+
+        # Whole texts outrank the short wordings in them.  Related ones share much, so the one with the largest share of
+        # its fingerprints goes first and leaves the others only what it does not cover.
+        for template in sorted((t for t in able if t.whole),
+                               key=lambda t: (-len({own for _, own in hits[t]}) / t.count, t.name)):
+            keep([template])
+        keep([template for template in able if not template.whole])
         spans = [m.span() for m in _WORD.finditer(text)]
         return [(name, coverage, spans[first][0], spans[last][1]) for first, last, name, coverage in kept]
 
@@ -145,14 +217,27 @@ def default_templates() -> list[tuple[str, str]]:
     return [(name, text) for text, name in known.items()]
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
+def license_texts(folder: str) -> list[tuple[str, str]]:
+    """``(identifier, text)`` of each whole licence text in a folder with one file per licence, named after it.
+
+    Of equal texts the longest name counts; a version such as ``-3`` becomes
+    ``-3.0``.  A folder that does not exist holds none.
+    """
+    files = sorted((file for file in Path(folder).glob("*") if file.is_file()), key=lambda file: (len(file.name), file))
+    texts = {file.read_text("utf-8", "replace"): file.name for file in files}
+    return [(re.sub(r"-(\d+)$", r"-\1.0", name), text) for text, name in texts.items()]
+
+
+def find_licenses(docs: DataFrame, templates: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """``(doc_id, license, coverage, start, end)`` for each licence text in the whole texts of ``docs``.
 
-    ``templates`` maps names to wordings (default: ``default_templates()``);
-    letters count in any case and punctuation not at all.  Texts that are null or hold no
-    licence give no row; repeated rows give repeated rows.
+    ``templates`` are pairs of name and wording (default: ``default_templates()``),
+    to which ``license_texts`` adds whole texts.  Letters count in any case and
+    punctuation not at all.  Texts that are null or hold no licence give no row,
+    nor does an empty table; very long texts are searched whole; repeated rows
+    give repeated rows; columns besides ``doc_id`` and ``text`` are ignored.
     """
-    scanner = Scanner(default_templates() if templates is None else templates.items())
+    scanner = Scanner(default_templates() if templates is None else templates)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

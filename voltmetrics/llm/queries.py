@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmetrics.llm import byte_bpe, language, licenses, lm_scores, mixing, multiset_prints, personal_data, quality, \
@@ -24,8 +26,12 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every licence notice in the documents, with coverage and place."""
-    return licenses.find_licenses(_table(spark, source_dir, "documents"))
+    """Every licence notice and whole licence text in the documents, with coverage and place.
+
+    Whole texts are compared with the files in the folder that ``LICENSE_TEXTS_DIR`` names.
+    """
+    texts = licenses.license_texts(os.environ.get("LICENSE_TEXTS_DIR", "/usr/share/common-licenses"))
+    return licenses.find_licenses(_table(spark, source_dir, "documents"), [*licenses.default_templates(), *texts])
 
 
 def personal_data_report(spark: SparkSession, source_dir: str) -> DataFrame:
