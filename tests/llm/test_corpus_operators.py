@@ -419,8 +419,12 @@ def test_likeness_scores_prefer_the_target(spark, odd):
     assert lm_scores.quality_likeness(odd, labels).count() == odd.count()
 
 
-def test_likeness_counts_every_target_and_every_character(spark, monkeypatch):
-    monkeypatch.setattr(lm_scores, "BLOCK_IDS", 9000)
+@pytest.mark.parametrize("sent", [9000, 1_000_000])
+def test_likeness_counts_every_target_and_every_character(spark, monkeypatch, sent):
+    monkeypatch.setattr(lm_scores, "BROADCAST_IDS", sent)
+    counted = []
+    count = lm_scores._count
+    monkeypatch.setattr(lm_scores, "_count", lambda *args: counted.append(args) or count(*args))
     # Short made-up texts over 400 characters; most are targets.
     texts = {i: "".join(chr(0x4E00 + i * k % 401) for k in (1, 2, 7)) + str(i) for i in range(24000)}
     good = {i for i in texts if i % 8}
@@ -447,6 +451,7 @@ def test_likeness_counts_every_target_and_every_character(spark, monkeypatch):
         return -math.log((grams[gram] * scale + 20 * chance) / (first + 20))
 
     scores = {r.doc_id: r.score for r in lm_scores.quality_likeness(docs, labels).collect()}
+    assert len(counted) == 3
     for i in range(0, 24000, 501):
         grams = [("^^" + texts[i])[k:k + 3] for k in range(len(texts[i]))]
         want = sum(loss(g, wanted, target, 1) - loss(g, every, corpus, scale) for g in grams) / len(grams)

@@ -14,7 +14,6 @@ others are found in a sorted list.  Scoring needs no shuffle of the texts.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,8 +28,8 @@ from voltmetrics.session import shared_dir
 COMMON = 128
 # Weight of the shorter context in each estimate, in characters seen.
 SMOOTHING = 20.0
-# Target ids sent to the executors at once, about; each block of them takes one pass over the texts.
-BLOCK_IDS = 1_000_000
+# Up to this many target ids are sent to the executors, 16 MB at most; more are joined by shuffle.
+BROADCAST_IDS = 1_000_000
 # Characters of a text that are looked up at once, which bounds memory on very long texts.
 _CHUNK = 1 << 20
 
@@ -139,12 +138,12 @@ class Model(NamedTuple):
                 yield self.common[found]
 
 
-def fit(docs: DataFrame, targets: list[DataFrame]) -> Model:
+def fit(docs: DataFrame, target: DataFrame) -> Model:
     """Count both models.
 
-    ``docs`` is the corpus and ``targets`` hold the documents of it to resemble,
-    in any number of parts; all need a ``text``.  With no target text every
-    difference follows from smoothing alone.
+    ``docs`` is the corpus and ``target`` holds the documents of it to resemble;
+    both need a ``text``.  With no target text every difference follows from
+    smoothing alone.
     """
     points, times = _count(docs, _pieces, 0x110000)
     # The two code points that a later piece repeats count twice, which only matters to the order of rare ones.
@@ -158,9 +157,8 @@ def fit(docs: DataFrame, targets: list[DataFrame]) -> Model:
 
     numbers, corpus = _count(docs, trigrams, dense)
     wanted = np.zeros(len(numbers))
-    for part in targets:
-        seen, n = _count(part, trigrams, dense)
-        wanted[np.searchsorted(numbers, seen)] += n
+    seen, n = _count(target, trigrams, dense)
+    wanted[np.searchsorted(numbers, seen)] = n
     corpus *= wanted.sum() / max(corpus.sum(), 1)
     difference = (_losses(numbers, wanted, size) - _losses(numbers, corpus, size)).astype(np.float32)
     split = np.searchsorted(numbers, dense)
@@ -196,11 +194,10 @@ def quality_likeness(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document scored for likeness to those that ``labels(doc_id, quality)`` calls good (1).
 
     The target model takes all good documents, the corpus model all documents.
+    The texts are read four times, however many labels there are.
     Repeated rows stay repeated; columns besides ``doc_id`` and ``text`` are ignored.
     """
     shared_dir(docs.sparkSession)
     good = labels.where("quality = 1").select("doc_id").distinct().checkpoint()
-    blocks = max(1, math.ceil(good.count() / BLOCK_IDS))
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
-    return score(docs, fit(docs, [docs.join(F.broadcast(good.where(block == i)), "doc_id", "left_semi")
-                                  for i in range(blocks)]))
+    target = docs.join(F.broadcast(good) if good.count() <= BROADCAST_IDS else good, "doc_id", "left_semi")
+    return score(docs, fit(docs, target))
