@@ -419,9 +419,10 @@ def test_likeness_scores_prefer_the_target(spark, odd):
     assert lm_scores.quality_likeness(odd, labels).count() == odd.count()
 
 
-@pytest.mark.parametrize("sent", [9000, 1_000_000])
+@pytest.mark.parametrize("sent", [500, 1_000_000])
 def test_likeness_counts_every_target_and_every_character(spark, monkeypatch, sent):
     monkeypatch.setattr(lm_scores, "BROADCAST_IDS", sent)
+    monkeypatch.setattr(lm_scores, "SENT_TRIGRAMS", sent)
     counted = []
     count = lm_scores._count
     monkeypatch.setattr(lm_scores, "_count", lambda *args: counted.append(args) or count(*args))

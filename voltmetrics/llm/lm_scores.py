@@ -7,9 +7,11 @@ document is the mean, over its characters, of the target model's loss less the
 corpus model's loss; the lower it is, the closer the document is to the target.
 
 Every character of the corpus has an entry of its own, and every trigram that
-occurs is in the table, so the models grow with the corpus.  Trigrams of the
-most frequent characters are numbered densely and looked up directly; all
-others are found in a sorted list.  Scoring needs no shuffle of the texts.
+occurs is in the table, so the models grow with the corpus.  They are counted,
+smoothed and kept as a table in Spark.  Trigrams of the most frequent
+characters, and the most frequent ones of the rest, are sent to the executors;
+the few others in a text are looked up by a join.  The texts are never shuffled
+to be scored.
 """
 
 from __future__ import annotations
@@ -19,13 +21,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltmetrics.llm.small_tables import if_small
 from voltmetrics.session import shared_dir
 
 # Entries, by frequency, whose trigrams are numbered densely.  This sets the speed only, not the scores.
 COMMON = 128
+# So many trigrams with a rarer character are sent to the executors, 12 MB at most; the others are joined.
+SENT_TRIGRAMS = 1_000_000
 # Weight of the shorter context in each estimate, in characters seen.
 SMOOTHING = 20.0
 # Up to this many target ids are sent to the executors, 16 MB at most; more are joined by shuffle.
@@ -61,17 +66,8 @@ def _trigrams(text: str | None, entry: np.ndarray, size: int = 0) -> Iterator[np
         yield found
 
 
-def _entries(numbers: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The three entries of each trigram number."""
-    base = min(size, COMMON)
-    rare = numbers >= base ** 3
-    step = np.where(rare, size, base)
-    pair, last = np.divmod(numbers - rare * base ** 3, step)
-    return *np.divmod(pair, step), last
-
-
-def _count(docs: DataFrame, numbers, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers that occur in the texts, ascending, and how often; ``numbers`` maps a text to arrays of them.
+def _count(docs: DataFrame, numbers, size: int) -> DataFrame:
+    """``(number, n)``: how often each number occurs in the texts; ``numbers`` maps a text to arrays of them.
 
     Numbers below ``size`` are counted in a table, the others by sorting.
     """
@@ -99,43 +95,53 @@ def _count(docs: DataFrame, numbers, size: int) -> tuple[np.ndarray, np.ndarray]
         seen = np.flatnonzero(total)
         yield rows(seen, total[seen])
 
-    counts = docs.select(F.col("text").cast("string")).mapInArrow(run, "number long, n long") \
-        .groupBy("number").agg(F.sum("n").alias("n")).toPandas().sort_values("number")
-    return counts["number"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "number long, n long") \
+        .groupBy("number").agg(F.sum("n").alias("n"))
+
+
+def _differences(counts: DataFrame, size: int) -> DataFrame:
+    """``(number, corpus, difference)`` of each trigram in ``counts(number, corpus, target)``.
+
+    The difference is that of natural-log losses, each order smoothed by the
+    next shorter one.  A window holds at most one row per character.
+    """
+    base = min(size, COMMON)
+    rare = F.col("number") >= base ** 3
+    split = counts.withColumn("step", F.when(rare, size).otherwise(base)) \
+        .withColumn("left", F.col("number") - F.when(rare, base ** 3).otherwise(0)) \
+        .selectExpr("number", "corpus", "target", "left div step div step AS a", "left div step % step AS b",
+                    "left % step AS c")
+
+    def sums(suffix: str) -> list[Column]:
+        return [F.sum(x).alias(x + suffix) for x in ("corpus", "target")]
 
+    everything = {name: n or 0 for name, n in split.agg(*sums("_all")).first().asDict().items()}
+    pairs = split.groupBy("b", "c").agg(*sums("_bc"))
+    found = pairs.join(if_small(split.groupBy("c").agg(*sums("_c"))), "c") \
+        .join(if_small(split.groupBy("b").agg(*sums("_b"))), "b").join(split, ["b", "c"])
+    start = Window.partitionBy("a", "b")
+    found = found.select("*", *(F.sum(x).over(start).alias(x + "_ab") for x in ("corpus", "target")))
+    # Both models end up with as many characters as the target.
+    length = everything["target_all"]
 
-def _losses(numbers: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """Natural-log losses of the trigrams ``numbers``, each order smoothed by the next shorter one."""
-    first, middle, last = _entries(numbers, size)
+    def loss(x: str, scale: float) -> Column:
+        def n(suffix: str) -> Column:
+            return F.col(x + suffix) * scale
 
-    def total(key: np.ndarray) -> np.ndarray:
-        _, group = np.unique(key, return_inverse=True)
-        return np.bincount(group, counts)[group]
+        chance = (n("_c") + SMOOTHING / size) / (length + SMOOTHING)
+        chance = (n("_bc") + SMOOTHING * chance) / (n("_b") + SMOOTHING)
+        return -F.log((n("") + SMOOTHING * chance) / (n("_ab") + SMOOTHING))
 
-    chance = (total(last) + SMOOTHING / size) / (counts.sum() + SMOOTHING)
-    chance = (total(middle * size + last) + SMOOTHING * chance) / (total(middle) + SMOOTHING)
-    return -np.log((counts + SMOOTHING * chance) / (total(first * size + middle) + SMOOTHING))
+    difference = loss("target", 1.0) - loss("corpus", length / max(everything["corpus_all"], 1))
+    return found.select("number", "corpus", difference.alias("difference"))
 
 
 class Model(NamedTuple):
-    """The entry of every code point, and the loss difference of every trigram of the corpus."""
+    """The entry of every code point, their number, and ``(number, corpus, difference)`` of each trigram."""
 
     entry: np.ndarray
     size: int
-    common: np.ndarray
-    rare: np.ndarray
-    rare_difference: np.ndarray
-
-    def differences(self, text: str | None) -> Iterator[np.ndarray]:
-        """The loss difference at each character of a text of the corpus."""
-        for found in _trigrams(text, self.entry, self.size):
-            rare = found >= len(self.common)
-            if rare.any():
-                out = self.common[np.where(rare, 0, found)]
-                out[rare] = self.rare_difference[np.searchsorted(self.rare, found[rare])]
-                yield out
-            else:
-                yield self.common[found]
+    differences: DataFrame
 
 
 def fit(docs: DataFrame, target: DataFrame) -> Model:
@@ -145,26 +151,23 @@ def fit(docs: DataFrame, target: DataFrame) -> Model:
     both need a ``text``.  With no target text every difference follows from
     smoothing alone.
     """
-    points, times = _count(docs, _pieces, 0x110000)
+    shared_dir(docs.sparkSession)
+    # At most one row per character there is.
+    points = _count(docs, _pieces, 0x110000).sort(F.desc("n"), "number").toArrow()["number"].to_numpy()
     # The two code points that a later piece repeats count twice, which only matters to the order of rare ones.
     size = len(points) + 1
     entry = np.zeros(0x110000, np.uint32)
-    entry[points[np.argsort(-times, kind="stable")]] = np.arange(1, size)
-    dense = min(size, COMMON) ** 3
+    entry[points] = np.arange(1, size)
 
     def trigrams(text: str | None) -> Iterator[np.ndarray]:
         return _trigrams(text, entry, size)
 
-    numbers, corpus = _count(docs, trigrams, dense)
-    wanted = np.zeros(len(numbers))
-    seen, n = _count(target, trigrams, dense)
-    wanted[np.searchsorted(numbers, seen)] = n
-    corpus *= wanted.sum() / max(corpus.sum(), 1)
-    difference = (_losses(numbers, wanted, size) - _losses(numbers, corpus, size)).astype(np.float32)
-    split = np.searchsorted(numbers, dense)
-    common = np.zeros(dense, np.float32)
-    common[numbers[:split]] = difference[:split]
-    return Model(entry, size, common, numbers[split:], difference[split:])
+    dense = min(size, COMMON) ** 3
+    none = F.lit(0).cast("long")
+    counts = _count(docs, trigrams, dense).select("number", F.col("n").alias("corpus"), none.alias("target")) \
+        .unionByName(_count(target, trigrams, dense).select("number", none.alias("corpus"), F.col("n").alias("target"))) \
+        .groupBy("number").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
+    return Model(entry, size, _differences(counts.checkpoint(), size).checkpoint())
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -172,22 +175,45 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     ``docs`` are documents of the corpus that the model was fitted on.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    entry, size, differences = model
+    dense = min(size, COMMON) ** 3
+    near = differences.where(F.col("number") < dense).select("number", "difference").toArrow()
+    common = np.zeros(dense, np.float32)
+    common[near["number"].to_numpy()] = near["difference"].to_numpy()
+    far = differences.where(F.col("number") >= dense).sort(F.desc("corpus"), "number").limit(SENT_TRIGRAMS) \
+        .select("number", "difference").toArrow().sort_by("number")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (entry, common, far["number"].to_numpy(), far["difference"].to_numpy().astype(np.float32)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Model(*shared.value)
+        entry, common, sent, sent_difference = shared.value
         for batch in batches:
-            sizes, scores = [], []
+            sizes, sums, others = [], [], []
             for text in batch.column(1):
-                parts = [(len(d), float(d.sum(dtype=np.float64))) for d in model.differences(text.as_py())]
-                sizes.append(sum(n for n, _ in parts))
-                scores.append(sum(x for _, x in parts) / sizes[-1] if sizes[-1] else None)
+                n, total, unknown = 0, 0.0, []
+                for found in _trigrams(text.as_py(), entry, size):
+                    n += len(found)
+                    rare = found[found >= dense]
+                    total += common[found[found < dense] if len(rare) else found].sum(dtype=np.float64)
+                    if len(rare):
+                        known = np.isin(rare, sent)
+                        total += sent_difference[np.searchsorted(sent, rare[known])].sum(dtype=np.float64)
+                        unknown.extend(rare[~known].tolist())
+                sizes.append(n)
+                sums.append(float(total))
+                others.append(unknown)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(scores, pa.float64())],
-                ["doc_id", "n_tokens", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
-        .mapInArrow(run, "doc_id long, n_tokens long, score double")
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()),
+                 pa.array(others, pa.list_(pa.int64()))], ["doc_id", "n_tokens", "total", "others"])
+
+    # Written once, so that a row keeps its number when a task is run again.
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")) \
+        .mapInArrow(run, "doc_id long, n_tokens long, total double, others array<long>").checkpoint() \
+        .withColumn("row", F.monotonically_increasing_id())
+    others = rows.select("row", F.explode("others").alias("number")).join(differences, "number") \
+        .groupBy("row").agg(F.sum("difference").alias("more"))
+    total = F.col("total") + F.coalesce("more", F.lit(0.0))
+    return rows.join(others, "row", "left").select("doc_id", "n_tokens", F.try_divide(total, "n_tokens").alias("score"))
 
 
 def quality_likeness(docs: DataFrame, labels: DataFrame) -> DataFrame:
