@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, sf_dir
 from voltmetrics import schemas
-from voltmetrics.operators import asof, charge_units, energy_forecast, energy_shifts, fault_patterns, major_days
+from voltmetrics.operators import asof, charge_units, energy_forecast, energy_shifts, fault_patterns, major_days, \
+    unusual_months
 from voltmetrics.plans import analyses
 
 CASES = [
@@ -20,6 +21,7 @@ CASES = [
     (analyses.feeders_failing_together, analyses.FEEDERS_FAILING_TOGETHER_SQL),
     (analyses.imputation_suggestions, analyses.IMPUTATION_SUGGESTIONS_SQL),
     (analyses.reliability_without_major_days, analyses.RELIABILITY_WITHOUT_MAJOR_DAYS_SQL),
+    (analyses.feeder_unusual_months, analyses.FEEDER_UNUSUAL_MONTHS_SQL),
 ]
 
 
@@ -139,6 +141,24 @@ def test_a_planted_shift_is_found_and_open_months_are_left_out(spark):
     assert found[0].change is None and found[1].change == pytest.approx(1.0, abs=0.1)
 
 
+def test_planted_unusual_months_are_found_in_growing_seasonal_series(spark):
+    months = [dt.date(year, m, 1) for year in range(2019, 2025) for m in range(1, 13)]
+    rng, planted, gaps, feeders = np.random.default_rng(8), {5: 1.5, 30: 0.6, 71: 1.4}, {12, 13, 40}, range(30)
+    usual = [1000 * 1.01 ** i * (1 + 0.3 * np.sin(m.month / 2)) for i, m in enumerate(months)]
+    rows = [(f"F{k}", m, 0.0 if i == 50 else float(usual[i] * planted.get(i, 1) * np.exp(rng.normal(0, 0.02))))
+            for k in feeders for i, m in enumerate(months) if i not in gaps]
+    rows += [("F0", dt.date(2025, 1, 1), 1.0), ("short", months[0], 5.0), ("short", months[1], None)]
+    monthly = spark.createDataFrame(rows, "depart string, month date, energie double")
+    found = {(r.depart, r.month): r for r in unusual_months.feeder_unusual_months(monthly, dt.date(2025, 1, 20)).collect()}
+    assert len(found) == len(rows) - 1  # January 2025 is still open
+    unusual = {key for key, r in found.items() if r.unusual}
+    truly = {(f"F{k}", months[i]) for k in feeders for i in planted}
+    assert truly <= unusual and len(unusual - truly) < 0.01 * len(rows)
+    gap = found["F1", months[50]]
+    assert gap.unusual is None and gap.expected == pytest.approx(usual[50], rel=0.1)
+    assert found["short", months[0]].expected is None and found["short", months[0]].unusual is None
+
+
 def test_forecasts_add_up_and_beat_repeating_the_last_month(spark):
     rows = analyses.energy_forecast_by_feeder(spark, sf_dir("sf0.1")).collect()
     grid = {r.month: r for r in rows if r.level == "grid"}

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from voltmetrics.operators import asof, charge_units, energy_forecast, energy_shifts, events, fault_patterns, \
-    indicators, major_days, reports
+    indicators, major_days, reports, unusual_months
 from voltmetrics.plans import common
 from voltmetrics.plans.events import EVENT_OUTAGE_MINUTES_SQL, event_outage_minutes
 from voltmetrics.plans.publish import replace_table
+from voltmetrics.plans.reports import FEEDER_MONTHLY_ENERGY_SQL
 
 MAJOR_DAYS_TABLE = "major_event_days"
 
@@ -55,6 +56,12 @@ def feeder_energy_shifts(spark: SparkSession, source_dir: str, as_of: dt.date =
     return energy_shifts.feeder_energy_shifts(reports.feeder_monthly_energy(rows), as_of)
 
 
+def feeder_unusual_months(spark: SparkSession, source_dir: str, as_of: dt.date = common.RUN_DATE) -> DataFrame:
+    """Months whose energy is far from the feeder's own level and season."""
+    rows = common.energy_rows(common.sources(spark, source_dir))
+    return unusual_months.feeder_unusual_months(reports.feeder_monthly_energy(rows), as_of)
+
+
 def energy_forecast_by_feeder(spark: SparkSession, source_dir: str, as_of: dt.date = common.RUN_DATE) -> DataFrame:
     """Monthly energy forecasts of feeders, substations and the grid that add up."""
     src = common.sources(spark, source_dir)
@@ -116,6 +123,20 @@ SELECT imputation, suggestion, edits, events, kwh FROM p
 WHERE edits <= 2 AND edits = (SELECT min(q.edits) FROM p q WHERE q.imputation = p.imputation)
 """
 
+FEEDER_UNUSUAL_MONTHS_SQL = f"""
+WITH m AS (SELECT depart, month, energie, CASE WHEN energie > 0 THEN ln(energie) END AS log,
+                  year(month) * 12 + month(month) AS nth, month(month) AS season_of
+           FROM ({FEEDER_MONTHLY_ENERGY_SQL}) e WHERE month < DATE '2025-09-01'),
+l AS (SELECT *, median(log) OVER (PARTITION BY depart ORDER BY nth RANGE BETWEEN 6 PRECEDING AND 6 FOLLOWING) AS level FROM m),
+s AS (SELECT depart, season_of, median(log - level) AS season FROM l GROUP BY 1, 2 HAVING count(log) >= 3),
+d AS (SELECT m.*, s.season, median(m.log - s.season) OVER (PARTITION BY m.depart ORDER BY nth
+             RANGE BETWEEN 6 PRECEDING AND 6 FOLLOWING) AS level FROM m LEFT JOIN s USING (depart, season_of)),
+t AS (SELECT depart, greatest(1.4826 * median(abs(log - level - season)), 0.01) AS typical FROM d GROUP BY 1)
+SELECT depart, month, energie, exp(level + season), (log - level - season) / typical,
+       abs(log - level - season) / typical > 5
+FROM d JOIN t USING (depart)
+"""
+
 RELIABILITY_WITHOUT_MAJOR_DAYS_SQL = f"""
 WITH d AS (SELECT CAST(date_heure_debut AS DATE) AS day, CAST(year(date_heure_debut) AS INTEGER) AS annee,
                   sum(coalesce(tmc_minutes, 0)) AS minutes FROM ({EVENT_OUTAGE_MINUTES_SQL}) e GROUP BY 1, 2),
