@@ -6,6 +6,8 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for, sf_dir
 from voltmetrics.plans import events, streams
@@ -47,6 +49,15 @@ def test_incident_daily_stream_equals_batch(spark):
     assert_same_rows(got, duck_for(sf_dir("sf0.01")), sql)
 
 
+def test_appending_changes_keeps_one_task_per_state_partition(spark, tmp_path):
+    task = F.udf(lambda: TaskContext.get().taskAttemptId(), "bigint").asNondeterministic()
+    changed = spark.range(40, numPartitions=5).withColumn("task", task())
+    jobs._append_changes(str(tmp_path / "table"))(changed, 3)
+    rows = spark.read.parquet(str(tmp_path / "table")).collect()
+    assert sorted((r.id, r["_batch"]) for r in rows) == [(i, 3) for i in range(40)]
+    assert len({r.task for r in rows}) == 5 and len(list(tmp_path.glob("table/part-*"))) == 1
+
+
 def test_dedup_stream_emits_each_distinct_row_once(spark):
     got = _run_twice(lambda land, out: jobs.run_event_dedup(spark, land, out, files_per_batch=1),
                      "incidents")

@@ -73,8 +73,12 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 
 
 def _append_changes(out: str):
+    """Append each batch's changed groups, at most one per calendar month or day, as one file.
+
+    They are shuffled into it, so that every partition of the state is still updated by a task of its own.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(out)
+        batch.withColumn("_batch", F.lit(batch_id)).repartition(1).write.mode("append").parquet(out)
     return write
 
 
